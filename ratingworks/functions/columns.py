@@ -200,15 +200,16 @@ def utc_year(ts: str | Column) -> Column:
 # ---------------------------------------------------------------------------
 
 
+def pow2(bits: str | Column) -> Column:
+    """2^bits as BIGINT, computed exactly with a bit shift."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), col(bits).cast("int"))
+
+
 def log2_floor(n: str | Column) -> Column:
     """Largest integer b with 2^b <= n, for n >= 1 (exact at powers of two)."""
     n = col(n).cast("bigint")
     b0 = F.floor(F.log2(n)).cast("int")
-    return (
-        F.when(F.shiftleft(F.lit(1).cast("bigint"), b0 + 1) <= n, b0 + 1)
-        .when(F.shiftleft(F.lit(1).cast("bigint"), b0) > n, b0 - 1)
-        .otherwise(b0)
-    )
+    return F.when(pow2(b0 + 1) <= n, b0 + 1).when(pow2(b0) > n, b0 - 1).otherwise(b0)
 
 
 def safe_ratio(num: str | Column, den: str | Column) -> Column:

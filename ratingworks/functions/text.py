@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def _normalize(s: str | None) -> str | None:
@@ -20,7 +21,7 @@ def _normalize(s: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", s).lower().split())
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _normalize_titles(titles: pd.Series) -> pd.Series:
     return titles.map(_normalize, na_action="ignore")
 
