@@ -129,6 +129,11 @@ def strip_one_cr(c: str | Column) -> Column:
     return F.regexp_replace(col(c), "\r$", "")
 
 
+def is_decimal_integer(c: str | Column) -> Column:
+    """True when a string is a signed decimal integer (null is False)."""
+    return F.coalesce(col(c).rlike(DECIMAL_INTEGER), F.lit(False))
+
+
 def parse_decimal_integer(c: str | Column) -> Column:
     """Exact integer value of a decimal-integer string as DECIMAL(38,0), else null."""
     c = col(c)

@@ -73,3 +73,60 @@ def rerating_history(ratings: DataFrame) -> DataFrame:
         F.col("last.rated_at").alias("last_rated_at"),
         (F.col("first.rating") != F.col("last.rating")).alias("changed"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names) used by
+# the tests to check the DataFrame operators above.
+# ---------------------------------------------------------------------------
+
+VALID_RATINGS_SQL = """
+SELECT * FROM ratings
+WHERE movie_id IS NOT NULL
+  AND user_id BETWEEN 1 AND 2147483647
+  AND movie_id BETWEEN 1 AND 2147483647
+  AND rating IS NOT NULL AND NOT isnan(rating)
+  AND rating BETWEEN 0.5 AND 5.0
+"""
+
+CLEAN_RATINGS_SQL = f"""
+SELECT CAST(user_id AS INTEGER) AS user_id, CAST(movie_id AS INTEGER) AS movie_id, rating, rated_at
+FROM ({VALID_RATINGS_SQL}) v
+QUALIFY row_number() OVER (
+    PARTITION BY user_id, movie_id
+    ORDER BY rated_at DESC NULLS LAST, loaded_at DESC, rating DESC) = 1
+"""
+
+RATINGS_QUARANTINE_SQL = """
+SELECT user_id, movie_id, rating, rated_at, loaded_at, reason FROM (
+  SELECT *, CASE
+    WHEN movie_id IS NULL THEN 'null_movie'
+    WHEN user_id IS NULL OR user_id NOT BETWEEN 1 AND 2147483647
+         OR movie_id NOT BETWEEN 1 AND 2147483647 THEN 'id_range'
+    WHEN rating IS NULL THEN 'null_rating'
+    WHEN isnan(rating) THEN 'nan_rating'
+    WHEN rating < 0.5 OR rating > 5.0 THEN 'rating_range'
+  END AS reason
+  FROM ratings) q
+WHERE reason IS NOT NULL
+"""
+
+RERATING_HISTORY_SQL = f"""
+WITH ev AS (SELECT DISTINCT user_id, movie_id, rating, rated_at, loaded_at FROM ({VALID_RATINGS_SQL}) v),
+o AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY user_id, movie_id
+                       ORDER BY rated_at ASC NULLS FIRST, loaded_at ASC, rating ASC) AS rn_first,
+    row_number() OVER (PARTITION BY user_id, movie_id
+                       ORDER BY rated_at DESC NULLS LAST, loaded_at DESC, rating DESC) AS rn_last,
+    count(*) OVER (PARTITION BY user_id, movie_id) AS n_events
+  FROM ev)
+SELECT f.user_id, f.movie_id, f.n_events,
+       f.rating AS first_rating, f.rated_at AS first_rated_at,
+       l.rating AS last_rating, l.rated_at AS last_rated_at,
+       f.rating <> l.rating AS changed
+FROM o f JOIN o l ON f.user_id = l.user_id AND f.movie_id = l.movie_id
+WHERE f.rn_first = 1 AND l.rn_last = 1 AND f.n_events >= 2
+"""
+
+DISTINCT_RATINGS_SQL = "SELECT DISTINCT user_id, movie_id, rating, rated_at, loaded_at FROM ratings"

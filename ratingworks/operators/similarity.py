@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingworks.operators.cleaning import CLEAN_RATINGS_SQL
+
 
 def co_rated_pairs(clean: DataFrame, chunk_size: int = 256) -> DataFrame:
     """``user_id, movie_a, movie_b, rating_a, rating_b`` with movie_a < movie_b.
@@ -106,3 +108,31 @@ def item_item_cosine_top_k(
         .where(F.col("position") <= k)
         .select("movie_id", F.col("position").cast("int"), "neighbour_id", "sim", "n_common")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests: the plain self-join on user.
+# ---------------------------------------------------------------------------
+
+ITEM_COOCCURRENCE_SQL = f"""
+WITH c AS ({CLEAN_RATINGS_SQL})
+SELECT a.movie_id AS movie_a, b.movie_id AS movie_b, count(*) AS n_common,
+       avg(a.rating) AS mean_a, avg(b.rating) AS mean_b
+FROM c a JOIN c b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
+GROUP BY 1, 2 HAVING count(*) >= 20
+"""
+
+ITEM_ITEM_COSINE_TOP_K_SQL = f"""
+WITH c AS ({CLEAN_RATINGS_SQL}),
+norms AS (SELECT movie_id, sqrt(sum(rating * rating)) AS nrm FROM c GROUP BY movie_id),
+d AS (SELECT a.movie_id AS ma, b.movie_id AS mb, count(*) AS n_common, sum(a.rating * b.rating) AS dot
+      FROM c a JOIN c b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
+      GROUP BY 1, 2 HAVING count(*) >= 5),
+s AS (SELECT ma, mb, n_common, dot / (na.nrm * nb.nrm) AS sim
+      FROM d JOIN norms na ON na.movie_id = d.ma JOIN norms nb ON nb.movie_id = d.mb),
+both_ways AS (SELECT ma AS movie_id, mb AS neighbour_id, sim, n_common FROM s
+              UNION ALL SELECT mb, ma, sim, n_common FROM s)
+SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY sim DESC, neighbour_id) AS INTEGER)
+         AS position, neighbour_id, sim, n_common
+FROM both_ways QUALIFY position <= 10
+"""

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingworks.operators.cleaning import valid_ratings
+from ratingworks.operators.cleaning import VALID_RATINGS_SQL, valid_ratings
 
 
 def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -54,3 +54,11 @@ def approx_heavy_hitter_movies(ratings: DataFrame, share: float = 0.01, slack: f
         .agg(F.count(F.lit(1)).alias("approx_rows"))
     )
     return counted.where(F.col("approx_rows") >= F.lit(share) * F.lit(n_rows))
+
+
+# Reference SQL (DuckDB) for the tests: the exact answer the sketch must reproduce.
+APPROX_HEAVY_HITTER_MOVIES_SQL = f"""
+WITH v AS ({VALID_RATINGS_SQL})
+SELECT movie_id, count(*) AS approx_rows FROM v GROUP BY movie_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM v)
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingworks.functions.columns import hash_bucket, split_label
+from ratingworks.operators.cleaning import CLEAN_RATINGS_SQL
 
 SPLIT_NAMES = ("train", "validation", "test")
 SPLIT_WEIGHTS = (6, 2, 2)
@@ -79,3 +80,35 @@ def split_summary(split: DataFrame) -> DataFrame:
         F.coalesce("cold_rows", F.lit(0)).cast("long").alias("cold_rows"),
         F.coalesce("cold_users", F.lit(0)).cast("long").alias("cold_users"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests.
+# ---------------------------------------------------------------------------
+
+SPLIT_RATINGS_SQL = f"""
+SELECT user_id, movie_id, rating,
+       CASE WHEN b < 6 THEN 'train' WHEN b < 8 THEN 'validation' ELSE 'test' END AS split
+FROM (SELECT *, CAST('0x' || substr(md5(concat_ws(':', '0', user_id, movie_id)), 1, 8) AS BIGINT) % 10 AS b
+      FROM ({CLEAN_RATINGS_SQL}) c) s
+"""
+
+PREDICTION_PAIRS_SQL = f"SELECT user_id, movie_id FROM ({SPLIT_RATINGS_SQL}) s WHERE split = 'validation'"
+
+SPLIT_SUMMARY_SQL = f"""
+WITH s AS ({SPLIT_RATINGS_SQL}),
+tu AS (SELECT DISTINCT user_id AS uid FROM s WHERE split = 'train'),
+tm AS (SELECT DISTINCT movie_id AS mid FROM s WHERE split = 'train'),
+f AS (SELECT s.*, tu.uid IS NULL AS cold_user, (tu.uid IS NULL OR tm.mid IS NULL) AS cold
+      FROM s LEFT JOIN tu ON s.user_id = tu.uid LEFT JOIN tm ON s.movie_id = tm.mid),
+agg AS (SELECT split, count(*) AS n_rows, count(DISTINCT user_id) AS n_users,
+               count(DISTINCT movie_id) AS n_movies, avg(rating) AS mean_rating,
+               sum(CASE WHEN cold THEN 1 ELSE 0 END) AS cold_rows,
+               count(DISTINCT CASE WHEN cold_user THEN user_id END) AS cold_users
+        FROM f GROUP BY split),
+names AS (SELECT * FROM (VALUES ('train'), ('validation'), ('test')) t(split))
+SELECT names.split, coalesce(n_rows, 0) AS n_rows, coalesce(n_users, 0) AS n_users,
+       coalesce(n_movies, 0) AS n_movies, mean_rating, coalesce(cold_rows, 0) AS cold_rows,
+       coalesce(cold_users, 0) AS cold_users
+FROM names LEFT JOIN agg ON names.split = agg.split
+"""

@@ -270,3 +270,146 @@ def tuning_report(runs: DataFrame) -> DataFrame:
             "fit_seconds",
         )
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests.
+# ---------------------------------------------------------------------------
+
+_OK = "(rmse IS NOT NULL AND NOT isnan(rmse))"
+_CELL_SQL = "experiment_id, rank, reg_param, max_iter, seed"
+
+SWEEP_CELLS_SQL = f"""
+WITH best AS (
+  SELECT {_CELL_SQL}, rmse, n_scored, n_dropped FROM fit_runs WHERE {_OK}
+  QUALIFY row_number() OVER (PARTITION BY {_CELL_SQL} ORDER BY rmse, run_id) = 1),
+cells AS (
+  SELECT {_CELL_SQL}, count(*) AS n_runs, count(*) FILTER (WHERE finished_at IS NULL) AS n_failed
+  FROM fit_runs GROUP BY {_CELL_SQL})
+SELECT c.experiment_id, c.rank, c.reg_param, c.max_iter, c.seed, c.n_runs, c.n_failed,
+       b.rmse, b.n_scored, b.n_dropped
+FROM cells c LEFT JOIN best b ON b.experiment_id = c.experiment_id AND b.rank = c.rank
+  AND b.reg_param = c.reg_param AND b.max_iter = c.max_iter AND b.seed = c.seed
+"""
+
+SWEEP_LATEST_PER_CELL_SQL = f"""
+SELECT {_CELL_SQL}, run_id, rmse, n_scored, n_dropped, started_at, finished_at FROM fit_runs
+QUALIFY row_number() OVER (
+  PARTITION BY {_CELL_SQL}
+  ORDER BY finished_at IS NOT NULL DESC, coalesce(finished_at, started_at) DESC, run_id DESC) = 1
+"""
+
+ERROR_SURFACE_SQL = (
+    "SELECT experiment_id, rank, "
+    + ", ".join(
+        f"min(rmse) FILTER (WHERE reg_param = CAST({v!r} AS DOUBLE) AND {_OK}) AS {param_column_name('reg', v)}"
+        for v in GRID_REG_PARAMS
+    )
+    + " FROM fit_runs WHERE max_iter = 10 AND reg_param IN ("
+    + ", ".join(f"CAST({v!r} AS DOUBLE)" for v in GRID_REG_PARAMS)
+    + ") GROUP BY experiment_id, rank"
+)
+
+VALIDATION_CURVE_BY_RANK_SQL = f"""
+SELECT experiment_id, rank, min(rmse) FILTER (WHERE {_OK}) AS rmse, count(*) AS n_runs
+FROM fit_runs WHERE reg_param = 0.05 AND max_iter = 10 GROUP BY experiment_id, rank
+"""
+
+VALIDATION_CURVE_BY_REG_SQL = f"""
+SELECT experiment_id, reg_param, min(rmse) FILTER (WHERE {_OK}) AS rmse, count(*) AS n_runs
+FROM fit_runs WHERE rank = 14 AND max_iter = 10 GROUP BY experiment_id, reg_param
+"""
+
+BEST_PARAMS_SQL = f"""
+WITH cells AS (
+  SELECT experiment_id, rank, reg_param, max_iter, rmse, seed FROM fit_runs WHERE {_OK}
+  QUALIFY row_number() OVER (PARTITION BY experiment_id, rank, reg_param, max_iter ORDER BY rmse, run_id) = 1),
+best AS (
+  SELECT * FROM cells
+  QUALIFY row_number() OVER (PARTITION BY experiment_id ORDER BY rmse, rank, reg_param, max_iter) = 1),
+rng AS (
+  SELECT experiment_id,
+         min(rank) AS mn_r, max(rank) AS mx_r, count(DISTINCT rank) AS n_r,
+         min(reg_param) AS mn_g, max(reg_param) AS mx_g, count(DISTINCT reg_param) AS n_g,
+         min(max_iter) AS mn_i, max(max_iter) AS mx_i, count(DISTINCT max_iter) AS n_i
+  FROM fit_runs GROUP BY experiment_id)
+SELECT b.experiment_id, b.rank, b.reg_param, b.max_iter, b.seed, b.rmse,
+       (n_r > 1 AND (b.rank = mn_r OR b.rank = mx_r))
+       OR (n_g > 1 AND (b.reg_param = mn_g OR b.reg_param = mx_g))
+       OR (n_i > 1 AND (b.max_iter = mn_i OR b.max_iter = mx_i)) AS on_grid_edge
+FROM best b JOIN rng ON rng.experiment_id = b.experiment_id
+"""
+
+CONVERGENCE_CURVE_SQL = f"""
+WITH p AS (
+  SELECT experiment_id, rank, reg_param, max_iter, min(rmse) FILTER (WHERE {_OK}) AS rmse
+  FROM fit_runs GROUP BY experiment_id, rank, reg_param, max_iter),
+g AS (SELECT experiment_id, rank, reg_param FROM p GROUP BY experiment_id, rank, reg_param HAVING count(*) >= 2)
+SELECT p.experiment_id, p.rank, p.reg_param, p.max_iter, p.rmse,
+       p.rmse - lag(p.rmse) OVER (PARTITION BY p.experiment_id, p.rank, p.reg_param ORDER BY p.max_iter) AS delta
+FROM p JOIN g ON g.experiment_id = p.experiment_id AND g.rank = p.rank AND g.reg_param = p.reg_param
+"""
+
+RERUN_SPREAD_SQL = f"""
+SELECT {_CELL_SQL}, count(*) AS n_runs, min(rmse) AS min_rmse, max(rmse) AS max_rmse,
+       max(rmse) - min(rmse) AS spread
+FROM fit_runs WHERE {_OK} GROUP BY {_CELL_SQL} HAVING count(*) >= 2
+"""
+
+INCOMPLETE_EXPERIMENTS_SQL = f"""
+WITH in_grid AS (
+  SELECT * FROM fit_runs
+  WHERE rank IN ({", ".join(str(r) for r in GRID_RANKS)})
+    AND reg_param IN ({", ".join(f"CAST({v!r} AS DOUBLE)" for v in GRID_REG_PARAMS)})
+    AND max_iter = {GRID_MAX_ITER}),
+grid AS (
+  SELECT CAST(r AS INTEGER) AS rank, g AS reg_param
+  FROM unnest([{", ".join(str(r) for r in GRID_RANKS)}]) t1(r)
+  CROSS JOIN unnest([{", ".join(f"CAST({v!r} AS DOUBLE)" for v in GRID_REG_PARAMS)}]) t2(g)),
+status AS (
+  SELECT experiment_id, rank, reg_param, bool_or({_OK}) AS done FROM in_grid
+  GROUP BY experiment_id, rank, reg_param)
+SELECT e.experiment_id, grid.rank, grid.reg_param, s.experiment_id IS NOT NULL AS attempted
+FROM (SELECT DISTINCT experiment_id FROM in_grid) e CROSS JOIN grid
+LEFT JOIN status s ON s.experiment_id = e.experiment_id AND s.rank = grid.rank AND s.reg_param = grid.reg_param
+WHERE NOT coalesce(s.done, false)
+"""
+
+_FIT_SECONDS_SQL = (
+    "coalesce(sum(epoch_us(finished_at) - epoch_us(started_at)) FILTER (WHERE finished_at IS NOT NULL)"
+    " / 1e6, 0.0)"
+)
+
+FIT_DURATION_STATS_SQL = f"""
+WITH cells AS (SELECT experiment_id, count(*) AS n_cells
+               FROM (SELECT DISTINCT experiment_id, rank, reg_param, max_iter, seed FROM fit_runs) d
+               GROUP BY experiment_id)
+SELECT r.experiment_id, count(*) AS n_runs, count(*) FILTER (WHERE finished_at IS NULL) AS n_failed,
+       any_value(cells.n_cells) AS n_cells, CAST({_FIT_SECONDS_SQL} AS DOUBLE) AS fit_seconds,
+       min(started_at) AS first_started_at, max(finished_at) AS last_finished_at
+FROM fit_runs r JOIN cells ON cells.experiment_id = r.experiment_id GROUP BY r.experiment_id
+"""
+
+RANK_MONOTONICITY_CHECK_SQL = f"""
+WITH c AS ({VALIDATION_CURVE_BY_RANK_SQL}),
+s AS (SELECT experiment_id, rmse - lag(rmse) OVER (PARTITION BY experiment_id ORDER BY rank) AS rise
+      FROM c WHERE rmse IS NOT NULL)
+SELECT experiment_id, count(*) AS n_points, max(rise) <= 0 AS falls, greatest(max(rise), 0.0) AS worst_rise
+FROM s GROUP BY experiment_id HAVING count(*) >= 2
+"""
+
+TUNING_REPORT_SQL = f"""
+WITH b AS ({BEST_PARAMS_SQL}),
+cells AS (
+  SELECT experiment_id, count(*) AS n_cells, count(*) FILTER (WHERE ok) AS n_valid_cells
+  FROM (SELECT {_CELL_SQL}, bool_or({_OK}) AS ok FROM fit_runs GROUP BY {_CELL_SQL}) x
+  GROUP BY experiment_id),
+cost AS (
+  SELECT experiment_id, count(*) FILTER (WHERE finished_at IS NULL) AS n_failed_runs,
+         CAST({_FIT_SECONDS_SQL} AS DOUBLE) AS fit_seconds
+  FROM fit_runs GROUP BY experiment_id)
+SELECT cells.experiment_id, b.rank AS best_rank, b.reg_param AS best_reg_param, b.max_iter AS best_max_iter,
+       b.rmse AS best_rmse, b.on_grid_edge, cells.n_cells, cells.n_valid_cells, cost.n_failed_runs, cost.fit_seconds
+FROM cells JOIN cost ON cost.experiment_id = cells.experiment_id
+LEFT JOIN b ON b.experiment_id = cells.experiment_id
+"""

@@ -25,6 +25,7 @@ from ratingworks.operators.factorization import (
     validate_als,
 )
 from ratingworks.operators.recommend import recommend_top_k as _recommend
+from ratingworks.operators.splitting import SPLIT_RATINGS_SQL
 from ratingworks.operators.recommend import with_titles
 from ratingworks.plans import common
 from ratingworks.session import new_run_folder
@@ -189,3 +190,19 @@ def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.join(counts, "outcome", "left").select(
         "outcome", F.coalesce("n_requests", F.lit(0)).cast("bigint").alias("n_requests")
     )
+
+
+# Reference SQL (DuckDB) for the tests.
+REQUEST_COVERAGE_SQL = f"""
+WITH s AS ({SPLIT_RATINGS_SQL}),
+tu AS (SELECT DISTINCT CAST(user_id AS BIGINT) AS uid FROM s WHERE split = 'train'),
+tm AS (SELECT DISTINCT CAST(movie_id AS BIGINT) AS mid FROM s WHERE split = 'train'),
+r AS (SELECT request_id, any_value(user_id) AS user_id, any_value(movie_id) AS movie_id
+      FROM score_requests GROUP BY request_id),
+o AS (SELECT CASE WHEN tu.uid IS NULL THEN 'cold_user' WHEN r.movie_id IS NULL THEN 'recommend'
+                  WHEN tm.mid IS NULL THEN 'cold_movie' ELSE 'scorable' END AS outcome
+      FROM r LEFT JOIN tu ON r.user_id = tu.uid LEFT JOIN tm ON r.movie_id = tm.mid),
+names AS (SELECT * FROM (VALUES ('scorable'), ('cold_user'), ('cold_movie'), ('recommend')) t(outcome))
+SELECT names.outcome, count(o.outcome) AS n_requests
+FROM names LEFT JOIN o ON names.outcome = o.outcome GROUP BY names.outcome
+"""

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ratingworks.functions.columns import currency, is_valid_rating, rating_reason, utc_date, utc_hour_start
+from ratingworks.operators.cleaning import CLEAN_RATINGS_SQL, DISTINCT_RATINGS_SQL, VALID_RATINGS_SQL
 from ratingworks.operators.factorization import score_pairs
 from ratingworks.sources.tables import RATINGS_SCHEMA, SCORE_REQUESTS_SCHEMA
 
@@ -213,12 +214,12 @@ def stream_late_arrivals(
 ) -> DataFrame:
     """Per UTC load date: rows, rows over a day late, rows without rating time, max delay."""
     rows = read_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
-    delay = F.unix_seconds("loaded_at") - F.unix_seconds("rated_at")
+    delay_us = F.unix_micros("loaded_at") - F.unix_micros("rated_at")
     per_day = rows.groupBy(utc_date("loaded_at").alias("load_date")).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(delay > 86400, F.lit(1))).alias("n_late"),
+        F.count(F.when(delay_us > F.lit(86_400_000_000), F.lit(1))).alias("n_late"),
         F.count(F.when(F.col("rated_at").isNull(), F.lit(1))).alias("n_no_time"),
-        F.max(delay).alias("max_delay_seconds"),
+        F.floor(F.max(delay_us) / F.lit(1_000_000)).cast("bigint").alias("max_delay_seconds"),
     )
     _run_changelog(per_day, out_dir)
     return latest_per_key(
@@ -319,3 +320,32 @@ def stream_score_requests(
     return spark.read.schema(
         "request_id bigint, user_id bigint, movie_id bigint, prediction float"
     ).parquet(f"{out_dir}/predictions")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the tests: the final tables after all input.
+# ---------------------------------------------------------------------------
+
+STREAM_INGEST_RATINGS_SQL = DISTINCT_RATINGS_SQL
+
+STREAM_CURRENT_RATINGS_UPSERT_SQL = CLEAN_RATINGS_SQL
+
+STREAM_HOURLY_RATING_COUNTS_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM ({VALID_RATINGS_SQL}) x WHERE rated_at IS NOT NULL)
+SELECT make_timestamptz(CAST(floor(epoch_us(rated_at) / 3600000000) AS BIGINT) * 3600000000) AS hour_start,
+       count(*) AS n_ratings, sum(rating) AS sum_rating
+FROM v GROUP BY 1
+"""
+
+STREAM_MOVIE_RUNNING_STATS_SQL = f"""
+SELECT movie_id, count(*) AS n_ratings, avg(rating) AS mean_rating FROM ({CLEAN_RATINGS_SQL}) c GROUP BY movie_id
+"""
+
+STREAM_LATE_ARRIVALS_SQL = """
+WITH d AS (SELECT *, epoch_us(loaded_at) - epoch_us(rated_at) AS delay_us FROM ratings)
+SELECT CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS load_date, count(*) AS n_rows,
+       count(*) FILTER (WHERE delay_us > 86400000000) AS n_late,
+       count(*) FILTER (WHERE rated_at IS NULL) AS n_no_time,
+       CAST(floor(max(delay_us) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM d GROUP BY 1
+"""
