@@ -1,0 +1,80 @@
+"""Every plan that SQL can state equals its reference SQL on the tiny and odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from ratingworks.operators import catalog, cleaning, evaluation, ingest, similarity, sketches, splitting, stats, sweeps
+from ratingworks.plans import fit_log, lines, modeling, ratings, reports
+from ratingworks.streaming import jobs as stream_jobs
+from tests.compare import assert_same
+from tests.conftest import duck
+
+CASES = [
+    (ratings.clean_ratings, cleaning.CLEAN_RATINGS_SQL),
+    (ratings.ratings_quarantine, cleaning.RATINGS_QUARANTINE_SQL),
+    (ratings.rerating_history, cleaning.RERATING_HISTORY_SQL),
+    (ratings.split_ratings, splitting.SPLIT_RATINGS_SQL),
+    (ratings.split_summary, splitting.SPLIT_SUMMARY_SQL),
+    (ratings.prediction_pairs, splitting.PREDICTION_PAIRS_SQL),
+    (ratings.join_actuals_item_mean, evaluation.JOIN_ACTUALS_ITEM_MEAN_SQL),
+    (ratings.item_mean_baseline_rmse, evaluation.ITEM_MEAN_BASELINE_RMSE_SQL),
+    (ratings.global_mean_baseline_rmse, evaluation.GLOBAL_MEAN_BASELINE_RMSE_SQL),
+    (lines.drop_header_lines, ingest.DROP_HEADER_LINES_SQL),
+    (lines.ingest_rating_lines, ingest.INGEST_RATING_LINES_SQL),
+    (lines.rating_line_rejects, ingest.RATING_LINE_REJECTS_SQL),
+    (lines.ratings_csv_round_trip, lines.RATINGS_CSV_ROUND_TRIP_SQL),
+    (lines.catalog_csv_round_trip, lines.CATALOG_CSV_ROUND_TRIP_SQL),
+    (lines.write_sweep_metrics, lines.WRITE_SWEEP_METRICS_SQL),
+    (modeling.request_coverage, modeling.REQUEST_COVERAGE_SQL),
+    (reports.catalog_clean, catalog.CATALOG_CLEAN_SQL),
+    (reports.title_duplicates, catalog.TITLE_DUPLICATES_SQL),
+    (reports.orphan_ratings, catalog.ORPHAN_RATINGS_SQL),
+    (reports.rating_histogram, stats.RATING_HISTOGRAM_SQL),
+    (reports.user_activity_stats, stats.USER_ACTIVITY_STATS_SQL),
+    (reports.movie_rating_stats, stats.MOVIE_RATING_STATS_SQL),
+    (reports.top_movies_min_support, stats.TOP_MOVIES_MIN_SUPPORT_SQL),
+    (reports.most_rated_movies, stats.MOST_RATED_MOVIES_SQL),
+    (reports.genre_rating_stats, stats.GENRE_RATING_STATS_SQL),
+    (reports.monthly_rating_volume, stats.MONTHLY_RATING_VOLUME_SQL),
+    (reports.user_genre_affinity, stats.USER_GENRE_AFFINITY_SQL),
+    (reports.activity_buckets, stats.ACTIVITY_BUCKETS_SQL),
+    (reports.matrix_sparsity_summary, stats.MATRIX_SPARSITY_SUMMARY_SQL),
+    (reports.hot_movie_share, stats.HOT_MOVIE_SHARE_SQL),
+    (reports.user_mean_centered, stats.USER_MEAN_CENTERED_SQL),
+    (reports.movie_yearly_trend, stats.MOVIE_YEARLY_TREND_SQL),
+    (reports.item_cooccurrence, similarity.ITEM_COOCCURRENCE_SQL),
+    (reports.item_item_cosine_top_k, similarity.ITEM_ITEM_COSINE_TOP_K_SQL),
+    (reports.approx_heavy_hitter_movies, sketches.APPROX_HEAVY_HITTER_MOVIES_SQL),
+    (fit_log.sweep_cells, sweeps.SWEEP_CELLS_SQL),
+    (fit_log.sweep_latest_per_cell, sweeps.SWEEP_LATEST_PER_CELL_SQL),
+    (fit_log.error_surface, sweeps.ERROR_SURFACE_SQL),
+    (fit_log.validation_curve_by_rank, sweeps.VALIDATION_CURVE_BY_RANK_SQL),
+    (fit_log.validation_curve_by_reg, sweeps.VALIDATION_CURVE_BY_REG_SQL),
+    (fit_log.best_params, sweeps.BEST_PARAMS_SQL),
+    (fit_log.convergence_curve, sweeps.CONVERGENCE_CURVE_SQL),
+    (fit_log.rerun_spread, sweeps.RERUN_SPREAD_SQL),
+    (fit_log.incomplete_experiments, sweeps.INCOMPLETE_EXPERIMENTS_SQL),
+    (fit_log.fit_duration_stats, sweeps.FIT_DURATION_STATS_SQL),
+    (fit_log.rank_monotonicity_check, sweeps.RANK_MONOTONICITY_CHECK_SQL),
+    (fit_log.tuning_report, sweeps.TUNING_REPORT_SQL),
+]
+
+# Streams are compared with the batch answer over the same table; the stream
+# runs themselves are exercised in test_streams.py.
+BATCH_EQUIVALENTS = [
+    (stream_jobs.STREAM_INGEST_RATINGS_SQL, cleaning.DISTINCT_RATINGS_SQL),
+    (stream_jobs.STREAM_CURRENT_RATINGS_UPSERT_SQL, cleaning.CLEAN_RATINGS_SQL),
+]
+
+
+@pytest.mark.parametrize("plan,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
+def test_plan_matches_reference_sql(spark, request, which, plan, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same(plan(spark, data_dir), duck(data_dir), sql)
+
+
+def test_stream_reference_sql_is_the_batch_answer():
+    for stream_sql, batch_sql in BATCH_EQUIVALENTS:
+        assert stream_sql == batch_sql
