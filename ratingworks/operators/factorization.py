@@ -30,7 +30,8 @@ class AlsParams:
     reg_param: float = 0.05
     max_iter: int = 10
     seed: int = 5
-    num_blocks: int = 10
+    # User and item blocks of the fit; None uses the cluster's default parallelism.
+    num_blocks: int | None = None
 
     def sweep_key(self) -> dict:
         return {
@@ -41,14 +42,16 @@ class AlsParams:
         }
 
 
-def als_estimator(params: AlsParams, user_col: str = "user_id", item_col: str = "movie_id") -> ALS:
+def als_estimator(
+    params: AlsParams, num_blocks: int, user_col: str = "user_id", item_col: str = "movie_id"
+) -> ALS:
     return ALS(
         rank=params.rank,
         regParam=params.reg_param,
         maxIter=params.max_iter,
         seed=params.seed,
-        numUserBlocks=params.num_blocks,
-        numItemBlocks=params.num_blocks,
+        numUserBlocks=num_blocks,
+        numItemBlocks=num_blocks,
         implicitPrefs=False,
         nonnegative=False,
         userCol=user_col,
@@ -67,8 +70,10 @@ def train_als(train: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
     A checkpoint directory is ensured first, so long fits truncate lineage and
     a lost executor does not replay every earlier iteration.
     """
-    checkpoint_root(train.sparkSession)
-    return als_estimator(params).fit(train.select("user_id", "movie_id", "rating"))
+    spark = train.sparkSession
+    checkpoint_root(spark)
+    blocks = params.num_blocks or max(1, spark.sparkContext.defaultParallelism)
+    return als_estimator(params, blocks).fit(train.select("user_id", "movie_id", "rating"))
 
 
 def factor_table(model: ALSModel) -> DataFrame:
