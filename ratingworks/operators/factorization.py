@@ -30,7 +30,7 @@ class AlsParams:
     reg_param: float = 0.05
     max_iter: int = 10
     seed: int = 5
-    # User and item blocks of the fit; None uses the cluster's default parallelism.
+    # User and item blocks of the fit; None derives them from the training size.
     num_blocks: int | None = None
 
     def sweep_key(self) -> dict:
@@ -64,16 +64,31 @@ def als_estimator(
     )
 
 
-def train_als(train: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
+# Default block sizing: about one user block and one item block per million
+# training ratings, within [MIN_BLOCKS, MAX_BLOCKS]. It depends only on the data,
+# so a fit gives the same factors on any cluster and a sweep cell equals a
+# stand-alone fit of the same setting.
+ROWS_PER_BLOCK = 1_000_000
+MIN_BLOCKS = 2
+MAX_BLOCKS = 16384
+
+
+def default_blocks(n_train: int) -> int:
+    return int(min(MAX_BLOCKS, max(MIN_BLOCKS, -(-int(n_train) // ROWS_PER_BLOCK))))
+
+
+def train_als(train: DataFrame, params: AlsParams = AlsParams(), n_train: int | None = None) -> ALSModel:
     """Fit factors on ``user_id, movie_id, rating`` rows (ids already INT).
 
     A checkpoint directory is ensured first, so long fits truncate lineage and
     a lost executor does not replay every earlier iteration.
     """
-    spark = train.sparkSession
-    checkpoint_root(spark)
-    blocks = params.num_blocks or max(1, spark.sparkContext.defaultParallelism)
-    return als_estimator(params, blocks).fit(train.select("user_id", "movie_id", "rating"))
+    checkpoint_root(train.sparkSession)
+    rows = train.select("user_id", "movie_id", "rating")
+    blocks = params.num_blocks
+    if blocks is None:
+        blocks = default_blocks(n_train if n_train is not None else rows.count())
+    return als_estimator(params, blocks).fit(rows)
 
 
 def factor_table(model: ALSModel) -> DataFrame:
@@ -113,9 +128,11 @@ def validate_als(model: ALSModel, validation: DataFrame, n_validation: int) -> d
     }
 
 
-def fit_and_validate(train: DataFrame, validation: DataFrame, n_validation: int, params: AlsParams) -> dict:
+def fit_and_validate(
+    train: DataFrame, validation: DataFrame, n_validation: int, params: AlsParams, n_train: int | None = None
+) -> dict:
     """One sweep-table row: parameters plus validation error of a fresh fit."""
-    model = train_als(train, params)
+    model = train_als(train, params, n_train)
     metrics = validate_als(model, validation, n_validation)
     return {**params.sweep_key(), **metrics}
 

@@ -50,8 +50,8 @@ def parse_args(argv=None) -> argparse.Namespace:
         s.add_argument("--input-format", choices=["csv", "lines-parquet"], default="csv")
         s.add_argument("--out", required=True, help="output folder (shared storage)")
         s.add_argument("--seed", type=int, default=5)
-        s.add_argument("--num-blocks", type=int, default=None, help="ALS blocks (default: cluster parallelism)")
-        s.add_argument("--parallelism", type=int, default=4, help="fits in flight at once")
+        s.add_argument("--num-blocks", type=int, default=None, help="ALS blocks (default: one per million training ratings)")
+        s.add_argument("--parallelism", type=int, default=8, help="fits in flight at once")
     g = sub.choices["grid"]
     g.add_argument("--ranks", type=_ints, default=list(GRID_RANKS))
     g.add_argument("--reg-params", type=_floats, default=list(GRID_REG_PARAMS))

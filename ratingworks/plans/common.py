@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratingworks.operators.cleaning import clean_ratings
 from ratingworks.operators.splitting import split_ratings
+from ratingworks.session import new_run_folder
 from ratingworks.sources.tables import read_table
 
 
@@ -45,3 +46,25 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 def split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned ratings with their 6:2:2 split label (seed 0)."""
     return split_ratings(cleaned(spark, data_dir))
+
+
+def cleaned_stored(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaned ratings written once to shared storage and read back.
+
+    Plans that use the cleaned ratings in several branches read this table, so
+    the de-duplicating aggregation runs once and later stages restart from
+    storage rather than from the raw log.
+    """
+    out = out_dir or new_run_folder(spark, "ratings_clean")
+    cleaned(spark, data_dir).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def split_stored(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The split ratings written once, partitioned by ``split``, and read back.
+
+    Readers of one split prune to its partition folder.
+    """
+    out = out_dir or new_run_folder(spark, "ratings_split")
+    split(spark, data_dir).write.mode("overwrite").partitionBy("split").parquet(out)
+    return spark.read.parquet(out)

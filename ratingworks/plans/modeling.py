@@ -35,9 +35,7 @@ DEFAULT_PARAMS = AlsParams()
 
 def stored_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The split ratings written once (partitioned by split) and read back."""
-    out = out_dir or new_run_folder(spark, "split")
-    common.split(spark, data_dir).write.mode("overwrite").partitionBy("split").parquet(out)
-    return spark.read.parquet(out)
+    return common.split_stored(spark, data_dir, out_dir)
 
 
 def _part(split: DataFrame, name: str) -> DataFrame:
@@ -172,7 +170,7 @@ def recommend_for_requests(
 
 def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per outcome: scorable, cold_user, cold_movie or recommend (zeros kept)."""
-    train = common.split(spark, data_dir).where(F.col("split") == "train")
+    train = common.split_stored(spark, data_dir).where(F.col("split") == "train")
     users = train.select(F.col("user_id").cast("bigint").alias("user_id")).distinct().withColumn("_u", F.lit(True))
     movies = train.select(F.col("movie_id").cast("bigint").alias("movie_id")).distinct().withColumn("_m", F.lit(True))
     reqs = _requests(spark, data_dir)

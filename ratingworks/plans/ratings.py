@@ -42,7 +42,7 @@ def split_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splitting.split_summary(common.split(spark, data_dir))
+    return splitting.split_summary(common.split_stored(spark, data_dir))
 
 
 def prediction_pairs(spark: SparkSession, data_dir: str, which: str = "validation") -> DataFrame:
@@ -50,12 +50,12 @@ def prediction_pairs(spark: SparkSession, data_dir: str, which: str = "validatio
 
 
 def join_actuals_item_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.join_actuals_item_mean(common.split(spark, data_dir))
+    return evaluation.join_actuals_item_mean(common.split_stored(spark, data_dir))
 
 
 def item_mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.item_mean_baseline_rmse(common.split(spark, data_dir))
+    return evaluation.item_mean_baseline_rmse(common.split_stored(spark, data_dir))
 
 
 def global_mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.global_mean_baseline_rmse(common.split(spark, data_dir))
+    return evaluation.global_mean_baseline_rmse(common.split_stored(spark, data_dir))

@@ -53,7 +53,7 @@ def monthly_rating_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.user_genre_affinity(common.cleaned(spark, data_dir), common.movies(spark, data_dir))
+    return stats.user_genre_affinity(common.cleaned_stored(spark, data_dir), common.movies(spark, data_dir))
 
 
 def activity_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def hot_movie_share(spark: SparkSession, data_dir: str, k: int = 20) -> DataFram
 
 
 def user_mean_centered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.user_mean_centered(common.cleaned(spark, data_dir))
+    return stats.user_mean_centered(common.cleaned_stored(spark, data_dir))
 
 
 def movie_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +77,11 @@ def movie_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_cooccurrence(spark: SparkSession, data_dir: str, min_common: int = 20) -> DataFrame:
-    return similarity.item_cooccurrence(common.cleaned(spark, data_dir), min_common)
+    return similarity.item_cooccurrence(common.cleaned_stored(spark, data_dir), min_common)
 
 
 def item_item_cosine_top_k(spark: SparkSession, data_dir: str, k: int = 10, min_common: int = 5) -> DataFrame:
-    return similarity.item_item_cosine_top_k(common.cleaned(spark, data_dir), k, min_common)
+    return similarity.item_item_cosine_top_k(common.cleaned_stored(spark, data_dir), k, min_common)
 
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
