@@ -37,6 +37,30 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
+def typed_ratings(
+    df: DataFrame, user_col: str = "user_id", item_col: str = "movie_id", rating_col: str = "rating"
+) -> DataFrame:
+    """Project any table to ``user_id INT, movie_id INT, rating DOUBLE``, failing loudly.
+
+    A row that cannot train a model (null or out-of-range id, null, NaN or
+    out-of-scale rating) stops the job with its reason instead of being
+    silently dropped; use :func:`clean_ratings` to filter instead.
+    """
+    u = F.col(user_col).try_cast("bigint")
+    m = F.col(item_col).try_cast("bigint")
+    r = F.col(rating_col).try_cast("double")
+    reason = rating_reason(u, m, r)
+    # A filter predicate is evaluated for every row, so the check cannot be pruned.
+    check = F.when(
+        reason.isNotNull(), F.raise_error(F.concat(F.lit("invalid rating row: "), reason))
+    ).otherwise(F.lit(True))
+    return df.where(check).select(
+        u.cast("int").alias("user_id"),
+        m.cast("int").alias("movie_id"),
+        r.alias("rating"),
+    )
+
+
 def ratings_quarantine(ratings: DataFrame) -> DataFrame:
     """Every raw row that cannot train a model, unchanged, with its first reason."""
     return ratings.withColumn("reason", rating_reason()).where(F.col("reason").isNotNull())

@@ -32,6 +32,23 @@ CONVERGENCE_RANK = 12
 CONVERGENCE_REG_PARAM = 0.1
 
 
+def sweep_as_runs(sweep: DataFrame, experiment_id: int = 0) -> DataFrame:
+    """View a sweep table (one row per cell) as a fit log of one experiment.
+
+    Every report in this module then applies to a fresh sweep as well: one run
+    per cell, all finished.
+    """
+    order = Window.orderBy("rank", "reg_param", "max_iter", "seed")
+    now = F.current_timestamp()
+    return sweep.select(
+        F.row_number().over(order).cast("bigint").alias("run_id"),
+        F.lit(experiment_id).cast("bigint").alias("experiment_id"),
+        "rank", "reg_param", "max_iter", "seed", "rmse", "n_scored", "n_dropped",
+        now.alias("started_at"),
+        now.alias("finished_at"),
+    )
+
+
 def _valid_rmse():
     return F.when(is_valid_metric("rmse"), F.col("rmse"))
 

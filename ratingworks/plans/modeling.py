@@ -136,7 +136,8 @@ def _recommend_for(spark, data_dir, params, k, users, out_dir, name):
     titles = catalog_clean(common.movies(spark, data_dir)).select(
         F.col("movie_id").cast("int").alias("movie_id"), "title"
     )
-    recs = with_titles(_recommend(model, rated, k=k, users=users), titles)
+    lists = _recommend(model, rated, k=k, users=users, out_path=f"{out}/top_k")
+    recs = with_titles(lists, titles)
     recs.write.mode("overwrite").parquet(f"{out}/recommendations")
     return spark.read.parquet(f"{out}/recommendations")
 
