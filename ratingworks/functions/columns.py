@@ -164,14 +164,6 @@ def csv_fields(line: str | Column) -> Column:
     return F.when(line.rlike(CSV_RECORD), unquoted)
 
 
-def csv_quote(c: str | Column) -> Column:
-    """Render a string as one CSV field, quoting only when needed."""
-    c = col(c)
-    needs = c.rlike('[",\r\n]') | c.rlike(r"^\s|\s$") | (c == F.lit(""))
-    quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(needs, quoted).otherwise(c)
-
-
 # ---------------------------------------------------------------------------
 # UTC calendar, independent of the session time zone
 # ---------------------------------------------------------------------------

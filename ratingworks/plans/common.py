@@ -56,7 +56,7 @@ def cleaned_stored(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     storage rather than from the raw log.
     """
     out = out_dir or new_run_folder(spark, "ratings_clean")
-    cleaned(spark, data_dir).write.mode("overwrite").parquet(out)
+    cleaned(spark, data_dir).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -66,5 +66,5 @@ def split_stored(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Readers of one split prune to its partition folder.
     """
     out = out_dir or new_run_folder(spark, "ratings_split")
-    split(spark, data_dir).write.mode("overwrite").partitionBy("split").parquet(out)
+    split(spark, data_dir).write.mode("errorifexists").partitionBy("split").parquet(out)
     return spark.read.parquet(out)

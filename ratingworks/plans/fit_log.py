@@ -32,7 +32,7 @@ def merge_into_latest_table(spark: SparkSession, runs: DataFrame, table_dir: str
     else:
         merged = sweeps.latest_per_cell(runs)
     nxt = (versions[-1] + 1) if versions else 0
-    merged.write.mode("overwrite").parquet(f"{table_dir}/version={nxt}")
+    merged.write.mode("errorifexists").parquet(f"{table_dir}/version={nxt}")
     return spark.read.parquet(f"{table_dir}/version={nxt}").select(*sweeps.LATEST_COLUMNS)
 
 

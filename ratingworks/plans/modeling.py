@@ -56,8 +56,8 @@ def train_als_factors(
     out = out_dir or new_run_folder(spark, "als_factors")
     split = stored_split(spark, data_dir, f"{out}/split")
     model = fit_on_train(split, params)
-    model.write().overwrite().save(f"{out}/model")
-    factor_table(model).write.mode("overwrite").partitionBy("side").parquet(f"{out}/factors")
+    model.write().save(f"{out}/model")
+    factor_table(model).write.mode("errorifexists").partitionBy("side").parquet(f"{out}/factors")
     return spark.read.parquet(f"{out}/factors").select("side", "id", "features")
 
 
@@ -118,13 +118,13 @@ def predict_ratings(
     model = fit_on_train(split, params)
     pairs = _requests(spark, data_dir).where(F.col("movie_id").isNotNull())
     scored = score_pairs(model, pairs).select("request_id", "user_id", "movie_id", "prediction")
-    scored.write.mode("overwrite").parquet(f"{out}/predictions")
+    scored.write.mode("errorifexists").parquet(f"{out}/predictions")
     written = spark.read.parquet(f"{out}/predictions")
     n_pairs = pairs.count()
     n_scored = written.count()
     spark.createDataFrame(
         [(n_pairs, n_scored, n_pairs - n_scored)], "n_requests bigint, n_scored bigint, n_cold bigint"
-    ).write.mode("overwrite").parquet(f"{out}/prediction_counts")
+    ).write.mode("errorifexists").parquet(f"{out}/prediction_counts")
     return written
 
 
@@ -138,7 +138,7 @@ def _recommend_for(spark, data_dir, params, k, users, out_dir, name):
     )
     lists = _recommend(model, rated, k=k, users=users, out_path=f"{out}/top_k")
     recs = with_titles(lists, titles)
-    recs.write.mode("overwrite").parquet(f"{out}/recommendations")
+    recs.write.mode("errorifexists").parquet(f"{out}/recommendations")
     return spark.read.parquet(f"{out}/recommendations")
 
 

@@ -18,8 +18,8 @@ def clean_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     out = out_dir or new_run_folder(spark, "clean_ratings")
     raw = common.ratings(spark, data_dir)
-    cleaning.clean_ratings(raw).write.mode("overwrite").parquet(f"{out}/ratings_clean")
-    cleaning.ratings_quarantine(raw).write.mode("overwrite").parquet(f"{out}/ratings_quarantine")
+    cleaning.clean_ratings(raw).write.mode("errorifexists").parquet(f"{out}/ratings_clean")
+    cleaning.ratings_quarantine(raw).write.mode("errorifexists").parquet(f"{out}/ratings_quarantine")
     return spark.read.parquet(f"{out}/ratings_clean")
 
 
@@ -37,7 +37,7 @@ def split_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Readers of one split then prune to its partition folder.
     """
     out = out_dir or new_run_folder(spark, "split_ratings")
-    common.split(spark, data_dir).write.mode("overwrite").partitionBy("split").parquet(out)
+    common.split(spark, data_dir).write.mode("errorifexists").partitionBy("split").parquet(out)
     return spark.read.parquet(out).select("user_id", "movie_id", "rating", "split")
 
 

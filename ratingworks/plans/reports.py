@@ -12,7 +12,7 @@ from ratingworks.session import new_run_folder
 def catalog_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned catalog (one row per movie) and return it."""
     out = out_dir or new_run_folder(spark, "catalog")
-    catalog.catalog_clean(common.movies(spark, data_dir)).write.mode("overwrite").parquet(out)
+    catalog.catalog_clean(common.movies(spark, data_dir)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

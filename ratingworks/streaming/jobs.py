@@ -9,9 +9,10 @@ Sinks are idempotent:
 - appends of final rows use the file sink. Its metadata log gives
   exactly-once output, and readers see only committed files;
 - keyed tables that change over time (current ratings, hourly counts) are
-  written by ``foreachBatch`` as a change log, one folder per batch id,
-  overwritten when a batch replays after a failure. The current table is the
-  latest row per key across the log, see :func:`latest_per_key`.
+  written by ``foreachBatch`` as a change log, one folder per batch id. A batch
+  that replays after a failure rewrites only its own folder, which the job
+  itself created. The current table is the latest row per key across the log,
+  see :func:`latest_per_key`.
 
 State lives in Spark's state store, partitioned by key across executors and
 checkpointed with each batch. Use the RocksDB provider for large state.

@@ -69,3 +69,15 @@ def test_catalog_csv_round_trip_keeps_text_exactly(spark):
     back = read_csv(spark, out, MOVIES_SCHEMA)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
     assert back.where(F.col("title") == "").count() == 1
+
+
+def test_merging_the_same_runs_again_changes_nothing(spark, odd_dir):
+    from ratingworks.plans.common import fit_runs
+    from ratingworks.plans.fit_log import merge_into_latest_table
+
+    table = tempfile.mkdtemp(prefix="latest-") + "/runs"
+    runs = fit_runs(spark, odd_dir)
+    first = merge_into_latest_table(spark, runs, table)
+    second = merge_into_latest_table(spark, runs, table)
+    assert first.count() == second.count()
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
