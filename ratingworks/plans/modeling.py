@@ -25,6 +25,7 @@ from ratingworks.operators.factorization import (
     validate_als,
 )
 from ratingworks.operators.recommend import recommend_top_k as _recommend
+from ratingworks.operators.recommend import recommendation_coverage as _coverage
 from ratingworks.operators.splitting import SPLIT_RATINGS_SQL
 from ratingworks.operators.recommend import with_titles
 from ratingworks.plans import common
@@ -128,7 +129,7 @@ def predict_ratings(
     return written
 
 
-def _recommend_for(spark, data_dir, params, k, users, out_dir, name):
+def _recommend_for(spark, data_dir, params, k, users, out_dir, name, with_model=False):
     out = out_dir or new_run_folder(spark, name)
     split = stored_split(spark, data_dir, f"{out}/split")
     model = fit_on_train(split, params)
@@ -139,7 +140,8 @@ def _recommend_for(spark, data_dir, params, k, users, out_dir, name):
     lists = _recommend(model, rated, k=k, users=users, out_path=f"{out}/top_k")
     recs = with_titles(lists, titles)
     recs.write.mode("errorifexists").parquet(f"{out}/recommendations")
-    return spark.read.parquet(f"{out}/recommendations")
+    written = spark.read.parquet(f"{out}/recommendations")
+    return (written, model) if with_model else written
 
 
 def recommend_top_k(
@@ -169,6 +171,14 @@ def recommend_for_requests(
     )
 
 
+def recommendation_coverage(
+    spark: SparkSession, data_dir: str, k: int = 10, params: AlsParams = DEFAULT_PARAMS, out_dir: str | None = None
+) -> DataFrame:
+    """Catalog reach and concentration of the top-k lists of every user with factors."""
+    recs, model = _recommend_for(spark, data_dir, params, k, None, out_dir, "coverage", with_model=True)
+    return _coverage(recs, model.itemFactors.count())
+
+
 def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per outcome: scorable, cold_user, cold_movie or recommend (zeros kept)."""
     train = common.split_stored(spark, data_dir).where(F.col("split") == "train")

@@ -114,3 +114,16 @@ def test_recommendations_equal_brute_force_ranking(spark, tiny_dir):
             close = [m for n, m in cands if abs(n - neg) <= 1e-5]
             assert mid == bmid or mid in close
     s.unpersist()
+
+
+def test_recommendation_coverage_counts_lists(spark):
+    from ratingworks.operators.recommend import recommendation_coverage
+
+    # Made-up lists: two users, three movies, movie 7 in both lists.
+    recs = spark.createDataFrame(
+        [(1, 1, 7, 2.0), (1, 2, 8, 1.0), (2, 1, 7, 3.0), (2, 2, 9, 2.5)],
+        "user_id int, position int, movie_id int, score float",
+    )
+    row = recommendation_coverage(recs, 10).first()
+    assert (row.n_users, row.n_slots, row.n_movies_recommended) == (2, 4, 3)
+    assert abs(row.catalog_coverage - 0.3) < 1e-12 and abs(row.top_movie_share - 0.5) < 1e-12
