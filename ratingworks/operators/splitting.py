@@ -48,37 +48,56 @@ def prediction_pairs(split: DataFrame, which: str = "validation") -> DataFrame:
 def split_summary(split: DataFrame) -> DataFrame:
     """Per split: size, distinct users and movies, mean rating and cold rows.
 
-    A held-out row is cold when its user or movie never occurs in train. The
-    known-user and known-movie sets are distinct keys of train, joined back with
-    left outer joins, so no side is assumed to be small.
+    A held-out row is cold when its user or movie never occurs in train. Rows
+    are first reduced to one row per (split, user), carrying counts, the rating
+    sum and the rows whose movie is unseen in train; the train movies are
+    attached by a join that adaptive execution broadcasts when the movie set is
+    small. The known users come from the same per-user table, so the full
+    rating table is shuffled only in pre-aggregated form, and no distinct
+    aggregate multiplies rows.
     """
-    train = split.where(F.col("split") == "train")
-    users = train.select("user_id").distinct().withColumn("_u", F.lit(True))
-    movies = train.select("movie_id").distinct().withColumn("_m", F.lit(True))
-    flagged = (
-        split.join(users, "user_id", "left")
-        .join(movies, "movie_id", "left")
+    movies_known = (
+        split.where(F.col("split") == "train").select("movie_id").distinct().withColumn("_m", F.lit(True))
+    )
+    per_user = (
+        split.join(movies_known, "movie_id", "left")
+        .groupBy("split", "user_id")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum("rating").alias("_sum"),
+            F.count(F.when(F.col("_m").isNull(), F.lit(1))).alias("_n_cold_movie"),
+        )
+    )
+    users_known = per_user.where(F.col("split") == "train").select("user_id").withColumn("_u", F.lit(True))
+    user_stats = (
+        per_user.join(users_known, "user_id", "left")
         .withColumn("_cold_user", F.col("_u").isNull())
-        .withColumn("_cold", F.col("_u").isNull() | F.col("_m").isNull())
+        .groupBy("split")
+        .agg(
+            F.sum("_n").alias("n_rows"),
+            F.count(F.lit(1)).alias("n_users"),
+            (F.sum("_sum") / F.sum("_n")).alias("mean_rating"),
+            F.sum(F.when(F.col("_cold_user"), F.col("_n")).otherwise(F.col("_n_cold_movie"))).alias("cold_rows"),
+            F.count(F.when(F.col("_cold_user"), F.lit(1))).alias("cold_users"),
+        )
     )
-    stats = flagged.groupBy("split").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct("user_id").alias("n_users"),
-        F.countDistinct("movie_id").alias("n_movies"),
-        F.avg("rating").alias("mean_rating"),
-        F.sum(F.col("_cold").cast("long")).alias("cold_rows"),
-        F.countDistinct(F.when(F.col("_cold_user"), F.col("user_id"))).alias("cold_users"),
+    movie_stats = (
+        split.select("split", "movie_id").distinct().groupBy("split").agg(F.count(F.lit(1)).alias("n_movies"))
     )
     spark = split.sparkSession
     names = spark.createDataFrame([(n,) for n in SPLIT_NAMES], "split string")
-    return names.join(stats, "split", "left").select(
-        "split",
-        F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-        F.coalesce("n_users", F.lit(0)).cast("long").alias("n_users"),
-        F.coalesce("n_movies", F.lit(0)).cast("long").alias("n_movies"),
-        F.col("mean_rating"),
-        F.coalesce("cold_rows", F.lit(0)).cast("long").alias("cold_rows"),
-        F.coalesce("cold_users", F.lit(0)).cast("long").alias("cold_users"),
+    return (
+        names.join(user_stats, "split", "left")
+        .join(movie_stats, "split", "left")
+        .select(
+            "split",
+            F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
+            F.coalesce("n_users", F.lit(0)).cast("long").alias("n_users"),
+            F.coalesce("n_movies", F.lit(0)).cast("long").alias("n_movies"),
+            F.col("mean_rating"),
+            F.coalesce("cold_rows", F.lit(0)).cast("long").alias("cold_rows"),
+            F.coalesce("cold_users", F.lit(0)).cast("long").alias("cold_users"),
+        )
     )
 
 

@@ -81,3 +81,16 @@ def test_merging_the_same_runs_again_changes_nothing(spark, odd_dir):
     second = merge_into_latest_table(spark, runs, table)
     assert first.count() == second.count()
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+
+
+def test_rerunning_the_line_ingest_adds_no_rows(spark, odd_dir):
+    from ratingworks.plans.common import rating_lines
+    from ratingworks.plans.lines import ingest_rating_lines_to
+
+    out = tempfile.mkdtemp(prefix="ingest-")
+    lines = rating_lines(spark, odd_dir)
+    first = ingest_rating_lines_to(spark, lines, out).count()
+    rejects = spark.read.parquet(f"{out}/rejects").count()
+    again = ingest_rating_lines_to(spark, lines, out).count()
+    assert first == again > 0
+    assert spark.read.parquet(f"{out}/rejects").count() == rejects
