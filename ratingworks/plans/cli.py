@@ -2,7 +2,7 @@
 
 Examples::
 
-    spark-submit -m ratingworks.plans.cli grid \\
+    spark-submit --py-files ratingworks.zip ratingworks/plans/cli.py grid \\
         --input hdfs:///exports/ratings/ --out hdfs:///experiments/grid-1
 
     python -m ratingworks.plans.cli convergence \\

@@ -94,3 +94,19 @@ def test_rerunning_the_line_ingest_adds_no_rows(spark, odd_dir):
     again = ingest_rating_lines_to(spark, lines, out).count()
     assert first == again > 0
     assert spark.read.parquet(f"{out}/rejects").count() == rejects
+
+
+def test_command_line_grid_writes_and_resumes(spark, tiny_dir):
+    from ratingworks.plans.cli import main
+
+    out = tempfile.mkdtemp(prefix="cli-") + "/grid"
+    args = [
+        "grid", "--input", f"{tiny_dir}/rating_lines.parquet", "--input-format", "lines-parquet",
+        "--out", out, "--ranks", "4,6", "--reg-params", "0.05", "--num-blocks", "2", "--parallelism", "2",
+    ]
+    main(args)
+    first = sorted(map(tuple, spark.read.parquet(f"{out}/sweep").collect()))
+    main(args)
+    again = sorted(map(tuple, spark.read.parquet(f"{out}/sweep").collect()))
+    assert len(first) == 2 and first == again
+    assert all(r[4] is not None and r[5] > 0 for r in first)
