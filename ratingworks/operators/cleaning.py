@@ -100,7 +100,7 @@ def rerating_history(ratings: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names) used by
+# Equivalent SQL (DuckDB, tables registered as views under their names) used by
 # the tests to check the DataFrame operators above.
 # ---------------------------------------------------------------------------
 

@@ -111,7 +111,7 @@ def item_item_cosine_top_k(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests: the plain self-join on user.
+# Equivalent SQL (DuckDB) for the tests: the plain self-join on user.
 # ---------------------------------------------------------------------------
 
 ITEM_COOCCURRENCE_SQL = f"""

@@ -56,7 +56,7 @@ def approx_heavy_hitter_movies(ratings: DataFrame, share: float = 0.01, slack: f
     return counted.where(F.col("approx_rows") >= F.lit(share) * F.lit(n_rows))
 
 
-# Reference SQL (DuckDB) for the tests: the exact answer the sketch must reproduce.
+# Equivalent SQL (DuckDB) for the tests: the exact answer the sketch must reproduce.
 APPROX_HEAVY_HITTER_MOVIES_SQL = f"""
 WITH v AS ({VALID_RATINGS_SQL})
 SELECT movie_id, count(*) AS approx_rows FROM v GROUP BY movie_id

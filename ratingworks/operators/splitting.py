@@ -102,7 +102,7 @@ def split_summary(split: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests.
+# Equivalent SQL (DuckDB) for the tests.
 # ---------------------------------------------------------------------------
 
 SPLIT_RATINGS_SQL = f"""

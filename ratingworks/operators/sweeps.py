@@ -18,7 +18,7 @@ from ratingworks.functions.columns import is_valid_metric, param_column_name
 CELL = ["experiment_id", "rank", "reg_param", "max_iter", "seed"]
 CELL_NO_SEED = ["experiment_id", "rank", "reg_param", "max_iter"]
 
-# The published tuning grid: factor ranks, regularisation values (k/180 rounded
+# The standard tuning grid: factor ranks, regularisation values (k/180 rounded
 # to 8 places for k = 1..9) and the fixed iteration count of its fits.
 GRID_RANKS = (4, 6, 8, 10, 12, 14)
 GRID_REG_PARAMS = (
@@ -26,7 +26,7 @@ GRID_REG_PARAMS = (
     0.03333333, 0.03888889, 0.04444444, 0.05,
 )
 GRID_MAX_ITER = 10
-# The published convergence sweep: iteration counts at rank 12 and reg_param 0.1.
+# The standard convergence sweep: iteration counts at rank 12 and reg_param 0.1.
 CONVERGENCE_ITERS = (10, 12, 14, 16, 18, 20, 22, 24)
 CONVERGENCE_RANK = 12
 CONVERGENCE_REG_PARAM = 0.1
@@ -290,7 +290,7 @@ def tuning_report(runs: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests.
+# Equivalent SQL (DuckDB) for the tests.
 # ---------------------------------------------------------------------------
 
 _OK = "(rmse IS NOT NULL AND NOT isnan(rmse))"

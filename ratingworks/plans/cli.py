@@ -1,4 +1,4 @@
-"""Command-line entry for the published tuning experiments.
+"""Command-line entry for the standard tuning experiments.
 
 Examples::
 

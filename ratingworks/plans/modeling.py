@@ -3,7 +3,7 @@
 Each plan first writes the split ratings to a run folder and reads them back.
 Every later stage (the fit, scoring, baselines) then starts from storage, not
 from the raw log, which cuts lineage and keeps a lost executor cheap. The
-defaults match the published best setting: rank 14, reg_param 0.05,
+defaults are the usual best setting of the standard grid: rank 14, reg_param 0.05,
 10 iterations, seed 5.
 """
 
@@ -201,7 +201,7 @@ def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the tests.
+# Equivalent SQL (DuckDB) for the tests.
 REQUEST_COVERAGE_SQL = f"""
 WITH s AS ({SPLIT_RATINGS_SQL}),
 tu AS (SELECT DISTINCT CAST(user_id AS BIGINT) AS uid FROM s WHERE split = 'train'),

@@ -324,7 +324,7 @@ def stream_score_requests(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests: the final tables after all input.
+# Equivalent SQL (DuckDB) for the tests: the final tables after all input.
 # ---------------------------------------------------------------------------
 
 STREAM_INGEST_RATINGS_SQL = DISTINCT_RATINGS_SQL

@@ -1,4 +1,4 @@
-"""Every plan that SQL can state equals its reference SQL on the tiny and odd tables."""
+"""Every plan that SQL can state equals its equivalent DuckDB SQL on the tiny and odd tables."""
 
 from __future__ import annotations
 
@@ -70,11 +70,11 @@ BATCH_EQUIVALENTS = [
 
 @pytest.mark.parametrize("plan,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
-def test_plan_matches_reference_sql(spark, request, which, plan, sql):
+def test_plan_matches_equivalent_sql(spark, request, which, plan, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(plan(spark, data_dir), duck(data_dir), sql)
 
 
-def test_stream_reference_sql_is_the_batch_answer():
+def test_stream_sql_is_the_batch_answer():
     for stream_sql, batch_sql in BATCH_EQUIVALENTS:
         assert stream_sql == batch_sql
