@@ -110,6 +110,34 @@ def item_item_cosine_top_k(
     )
 
 
+def item_neighbour_recommendations(clean: DataFrame, neighbours: DataFrame, k: int = 10) -> DataFrame:
+    """Top-k unrated movies per user from the neighbour lists of the movies they rated.
+
+    Each rating ``(u, j, r)`` proposes the neighbours ``c`` of ``j`` (at most the
+    length of ``j``'s list, so the candidate rows stay within a fixed multiple of
+    the ratings). A candidate's score is the sum over the user's rated movies
+    of ``sim(j, c) * r``, which rewards candidates that several liked movies
+    point to. Movies the user rated are removed; ties go to the smaller movie
+    id. The per-user top-k is a window with a row limit, which Spark cuts to
+    ``k`` rows per user before the shuffle.
+    """
+    props = clean.select("user_id", F.col("movie_id").alias("_j"), "rating").join(
+        neighbours.select(F.col("movie_id").alias("_j"), F.col("neighbour_id").alias("movie_id"), "sim"),
+        "_j",
+    )
+    scored = props.groupBy("user_id", "movie_id").agg(
+        F.sum(F.col("sim") * F.col("rating")).alias("score"),
+        F.count(F.lit(1)).alias("n_support"),
+    )
+    unrated = scored.join(clean.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
+    return (
+        unrated.withColumn("position", F.row_number().over(order))
+        .where(F.col("position") <= k)
+        .select("user_id", F.col("position").cast("int"), "movie_id", "score", "n_support")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB) for the tests: the plain self-join on user.
 # ---------------------------------------------------------------------------

@@ -84,6 +84,13 @@ def item_item_cosine_top_k(spark: SparkSession, data_dir: str, k: int = 10, min_
     return similarity.item_item_cosine_top_k(common.cleaned_stored(spark, data_dir), k, min_common)
 
 
+def item_neighbour_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Item-based top-k lists from cosine neighbour lists: a non-factor recommender."""
+    clean = common.cleaned_stored(spark, data_dir)
+    neighbours = similarity.item_item_cosine_top_k(clean, 10, 5)
+    return similarity.item_neighbour_recommendations(clean, neighbours, k)
+
+
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct_raters(common.ratings(spark, data_dir))
 

@@ -59,3 +59,29 @@ def test_heavy_hitters_are_exact(spark, small_dir):
     exact = valid.groupBy("movie_id").count().where(F.col("count") >= 0.01 * n)
     got = sketches.approx_heavy_hitter_movies(raw)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exact.collect()))
+
+
+def test_item_neighbour_recommendations_equal_brute_force(spark, odd_dir):
+    from ratingworks.operators.similarity import item_item_cosine_top_k, item_neighbour_recommendations
+
+    clean = cleaned(spark, odd_dir).cache()
+    neigh = item_item_cosine_top_k(clean, 10, 5).cache()
+    got = item_neighbour_recommendations(clean, neigh, 10).collect()
+    lists: dict[int, list] = {}
+    for r in neigh.collect():
+        lists.setdefault(r.movie_id, []).append((r.neighbour_id, r.sim))
+    rated: dict[int, dict] = {}
+    for r in clean.collect():
+        rated.setdefault(r.user_id, {})[r.movie_id] = r.rating
+    want = []
+    for u, movies in rated.items():
+        score: dict[int, float] = {}
+        for j, r in movies.items():
+            for c, sim in lists.get(j, []):
+                if c not in movies:
+                    score[c] = score.get(c, 0.0) + sim * r
+        ranked = sorted(score.items(), key=lambda t: (-round(t[1], 9), t[0]))[:10]
+        want += [(u, p + 1, c, round(sc, 6)) for p, (c, sc) in enumerate(ranked)]
+    assert sorted((r.user_id, r.position, r.movie_id, round(r.score, 6)) for r in got) == sorted(want)
+    clean.unpersist()
+    neigh.unpersist()
