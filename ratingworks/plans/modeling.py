@@ -106,8 +106,15 @@ def holdout_rmse(spark: SparkSession, data_dir: str, params: AlsParams = DEFAULT
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Queued requests, each request_id once."""
-    return common.score_requests(spark, data_dir).dropDuplicates(["request_id"])
+    """Queued requests, each request_id once.
+
+    Redelivered copies of a request are identical. The smallest copy is kept
+    by an explicit aggregate, which is deterministic and, unlike
+    ``dropDuplicates``, composes with set operations on the scored output.
+    """
+    reqs = common.score_requests(spark, data_dir)
+    first = reqs.groupBy("request_id").agg(F.min(F.struct("user_id", "movie_id", "requested_at")).alias("_r"))
+    return first.select("request_id", "_r.user_id", "_r.movie_id", "_r.requested_at")
 
 
 def predict_ratings(

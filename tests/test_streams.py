@@ -91,3 +91,39 @@ def test_hourly_counts_and_late_arrivals(spark, landing):
     assert _same(hourly, batch)
     late = jobs.stream_late_arrivals(spark, folder, tempfile.mkdtemp(prefix="stream-"), max_files_per_trigger=1)
     assert late.agg(F.sum("n_rows")).first()[0] == raw.count()
+
+
+def test_ingest_restart_loses_and_duplicates_nothing(spark, odd_dir):
+    raw = read_table(spark, odd_dir, "ratings")
+    staging = tempfile.mkdtemp(prefix="landing-") + "/all"
+    folder = tempfile.mkdtemp(prefix="landing-") + "/ratings"
+    out = tempfile.mkdtemp(prefix="stream-")
+    parts = _land(raw, staging, "loaded_at", 4)
+    parts[0].coalesce(1).write.mode("append").parquet(folder)
+    jobs.stream_ingest_ratings(spark, folder, out, max_files_per_trigger=1)
+    for p in parts[1:]:
+        p.coalesce(1).write.mode("append").parquet(folder)
+    history = jobs.stream_ingest_ratings(spark, folder, out, max_files_per_trigger=1)
+    assert history.count() == raw.distinct().count()
+    assert history.distinct().count() == history.count()
+
+
+def test_streamed_scores_equal_batch_scores(spark, tiny_dir):
+    from ratingworks.operators.factorization import AlsParams, score_pairs, train_als
+    from ratingworks.plans.common import split
+
+    s = split(spark, tiny_dir)
+    model = train_als(s.where("split = 'train'"), AlsParams(num_blocks=2))
+    reqs = read_table(spark, tiny_dir, "score_requests")
+    folder = tempfile.mkdtemp(prefix="landing-") + "/requests"
+    _land(reqs, folder, "requested_at", 3)
+    # Deliver the first file again, as a serving system might.
+    reqs.limit(20).coalesce(1).write.mode("append").parquet(folder)
+    out = tempfile.mkdtemp(prefix="stream-")
+    streamed = jobs.stream_score_requests(spark, model, folder, out, max_files_per_trigger=1)
+    batch = score_pairs(model, reqs.dropDuplicates(["request_id"]).where("movie_id IS NOT NULL")).select(
+        "request_id", "user_id", "movie_id", "prediction"
+    )
+    got = sorted(map(tuple, streamed.collect()))
+    assert len(got) == len({r[0] for r in got})
+    assert got == sorted(map(tuple, batch.collect()))
