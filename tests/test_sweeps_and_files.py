@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ratingworks.operators.factorization import AlsParams, fit_and_validate
 from ratingworks.plans.experiments import grid_search
-from ratingworks.plans.modeling import stored_split
 from ratingworks.sources.files import read_csv, read_text_lines, write_csv
 from ratingworks.sources.tables import MOVIES_SCHEMA
 
