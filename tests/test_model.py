@@ -61,7 +61,7 @@ def test_predictions_are_factor_dot_products(planted):
     assert rows
     for r in rows:
         dot = float(users[r.user_id] @ items[r.movie_id])
-        assert abs(r.prediction - dot) <= 1e-4 * max(1.0, abs(dot))
+        assert abs(r.prediction - dot) <= 1e-5 * max(1e-3, abs(dot))
 
 
 def test_cold_pairs_get_no_prediction(spark, planted):
