@@ -122,7 +122,7 @@ f AS (SELECT s.*, tu.uid IS NULL AS cold_user, (tu.uid IS NULL OR tm.mid IS NULL
       FROM s LEFT JOIN tu ON s.user_id = tu.uid LEFT JOIN tm ON s.movie_id = tm.mid),
 agg AS (SELECT split, count(*) AS n_rows, count(DISTINCT user_id) AS n_users,
                count(DISTINCT movie_id) AS n_movies, avg(rating) AS mean_rating,
-               sum(CASE WHEN cold THEN 1 ELSE 0 END) AS cold_rows,
+               CAST(sum(CASE WHEN cold THEN 1 ELSE 0 END) AS BIGINT) AS cold_rows,
                count(DISTINCT CASE WHEN cold_user THEN user_id END) AS cold_users
         FROM f GROUP BY split),
 names AS (SELECT * FROM (VALUES ('train'), ('validation'), ('test')) t(split))
