@@ -80,19 +80,23 @@ def _validation_scored(spark: SparkSession, data_dir: str, params: AlsParams):
 
 
 def validation_predictions(spark: SparkSession, data_dir: str, params: AlsParams = DEFAULT_PARAMS) -> DataFrame:
+    """Validation rows with user and movie seen in train, beside their predictions."""
     return _validation_scored(spark, data_dir, params)[1]
 
 
 def model_vs_baselines(spark: SparkSession, data_dir: str, params: AlsParams = DEFAULT_PARAMS) -> DataFrame:
+    """Validation RMSE of the model, the movie mean and the global mean on the same rows."""
     split, scored = _validation_scored(spark, data_dir, params)
     return evaluation.model_vs_baselines(scored, split)
 
 
 def prediction_range_report(spark: SparkSession, data_dir: str, params: AlsParams = DEFAULT_PARAMS) -> DataFrame:
+    """How many validation predictions fall outside the 0.5 to 5 star scale."""
     return evaluation.prediction_range_report(_validation_scored(spark, data_dir, params)[1])
 
 
 def rmse_by_activity_bucket(spark: SparkSession, data_dir: str, params: AlsParams = DEFAULT_PARAMS) -> DataFrame:
+    """Validation RMSE per power-of-two bucket of each user's training-row count."""
     split, scored = _validation_scored(spark, data_dir, params)
     return evaluation.rmse_by_activity_bucket(scored, split)
 

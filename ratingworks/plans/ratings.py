@@ -24,10 +24,12 @@ def clean_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def ratings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row that cannot train a model, unchanged, with its first failing reason."""
     return cleaning.ratings_quarantine(common.ratings(spark, data_dir))
 
 
 def rerating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs rated more than once (distinct valid rows), with first and last rating."""
     return cleaning.rerating_history(common.ratings(spark, data_dir))
 
 
@@ -42,20 +44,25 @@ def split_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split: rows, users, movies, mean rating and held-out rows cold in train."""
     return splitting.split_summary(common.split_stored(spark, data_dir))
 
 
 def prediction_pairs(spark: SparkSession, data_dir: str, which: str = "validation") -> DataFrame:
+    """The (user, movie) pairs of one held-out split, label removed."""
     return splitting.prediction_pairs(common.split(spark, data_dir), which)
 
 
 def join_actuals_item_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation rows joined with their movie's training-mean prediction."""
     return evaluation.join_actuals_item_mean(common.split_stored(spark, data_dir))
 
 
 def item_mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation RMSE of predicting each movie's training mean."""
     return evaluation.item_mean_baseline_rmse(common.split_stored(spark, data_dir))
 
 
 def global_mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation and test RMSE of predicting the single training mean."""
     return evaluation.global_mean_baseline_rmse(common.split_stored(spark, data_dir))
