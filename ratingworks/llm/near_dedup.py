@@ -12,7 +12,9 @@ then compared on their full sets.
 
 Equal sets are merged first. Inside a band's group the members are compared with one of
 them; after that only members that are not yet connected are compared with each other. A
-group of thousands of copies thus costs about as many comparisons as it has members.
+group of thousands of copies thus costs about as many comparisons as it has members. Pairs
+whose sketches differ too much to be similar, judged by two bits of every bin, are never
+made, so documents that merely share a passage cost no comparison of texts.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingworks.llm.components import connected_components
@@ -33,7 +35,11 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BINS = 128
 BAND_BINS = 4
+#: Bits in which the signatures of two sets may differ. Similar sets differ in 32 of the 256
+#: bits on average; one pair in a million at the limit differs in more than this.
+MAX_DIFFERENT_BITS = 66
 
+SIGNATURE = ["s0", "s1", "s2", "s3"]
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _BIN_SHIFT = np.uint64(64 - BINS.bit_length() + 1)
 
@@ -66,11 +72,26 @@ def band_keys(table: np.ndarray) -> np.ndarray:
     return keys
 
 
+def signatures(table: np.ndarray) -> np.ndarray:
+    """Two bits of every bin, packed into four 64-bit numbers per set."""
+    bits = np.stack([mix(table) >> np.uint64(shift) & np.uint64(1) for shift in (0, 1)], axis=2)
+    return np.packbits(bits.astype(np.uint8).reshape(len(table), -1), axis=1).view(np.uint64)
+
+
+def _alike(one: str, other: str) -> Column:
+    """Whether the signatures of two aliased tables allow their sets to be similar."""
+    different = [F.bit_count(F.col(f"{one}.s{i}").bitwiseXOR(F.col(f"{other}.s{i}"))) for i in range(4)]
+    small, large = (f(f"{one}.n_shingles", f"{other}.n_shingles") for f in (F.least, F.greatest))
+    return (sum(different[1:], different[0]) <= MAX_DIFFERENT_BITS) & (small * 100 >= large * MIN_PERCENT)
+
+
 def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch.column("text")):
             sets = shingle_sets(block, SHINGLE_WORDS)
-            keys = band_keys(sketch(sets)).view(np.int64)
+            table = sketch(sets)
+            keys = band_keys(table).view(np.int64)
+            signature = signatures(table).view(np.int64)
             rows = batch.slice(block.first, len(sets))
             totals = [[int(mix(s + np.uint64(salt)).sum(dtype=np.uint64)) for s in sets] for salt in (1, 2)]
             yield pa.RecordBatch.from_arrays(
@@ -82,8 +103,9 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.ListArray.from_arrays(
                         np.arange(len(sets) + 1, dtype=np.int32) * keys.shape[1], pa.array(keys.reshape(-1))
                     ),
+                    *[pa.array(signature[:, i]) for i in range(4)],
                 ],
-                ["row_id", "doc_id", "n_shingles", "set_a", "set_b", "bands"],
+                ["row_id", "doc_id", "n_shingles", "set_a", "set_b", "bands", *SIGNATURE],
             )
 
 
@@ -105,7 +127,8 @@ def _linked(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """The pairs of row numbers ``a``, ``b`` whose documents are similar on their full sets."""
     pairs = stored(pairs, "near-pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("row_id")).distinct()
-    texts = stored(rows.select("row_id", "text").join(needed, "row_id"), "near-texts")
+    # The needed rows grow with the corpus, so they are merged and never broadcast.
+    texts = stored(rows.select("row_id", "text").join(needed.hint("merge"), "row_id"), "near-texts")
     joined = pairs
     for side in ("a", "b"):
         joined = joined.join(texts.select(F.col("row_id").alias(side), F.col("text").alias(f"text_{side}")), side)
@@ -125,18 +148,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketched = stored(
         rows.mapInArrow(
             _sketch_rows,
-            f"row_id long, doc_id {id_type}, n_shingles long, set_a long, set_b long, bands array<long>",
+            f"row_id long, doc_id {id_type}, n_shingles long, set_a long, set_b long, bands array<long>, "
+            "s0 long, s1 long, s2 long, s3 long",
         ),
         "near-sketches",
     )
     sets = stored(
         sketched.where("n_shingles > 0")
         .groupBy("set_a", "set_b")
-        .agg(F.min(F.struct("row_id", "n_shingles", "bands")).alias("first"))
-        .select("set_a", "set_b", F.col("first.row_id").alias("node"), "first.n_shingles", "first.bands"),
+        .agg(F.min(F.struct("row_id", "n_shingles", "bands", *SIGNATURE)).alias("first"))
+        .select("set_a", "set_b", F.col("first.row_id").alias("node"), "first.*")
+        .drop("row_id"),
         "near-sets",
     )
-    buckets = sets.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+    sketches = sets.select("node", "n_shingles", *SIGNATURE)
+    buckets = sets.select("node", F.explode("bands").alias("bucket"))
     shared = (
         buckets.groupBy("bucket")
         .agg(F.count("*").alias("members"), F.min("node").alias("pivot"))
@@ -146,18 +172,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = stored(buckets.join(shared, "bucket"), "near-buckets")
 
     tested = members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    links = _linked(tested, rows)
+    likely = (
+        tested.join(sketches.alias("one"), F.col("a") == F.col("one.node"))
+        .join(sketches.alias("other"), F.col("b") == F.col("other.node"))
+        .where(_alike("one", "other"))
+    )
+    links = _linked(likely.select("a", "b"), rows)
 
     # Members that the comparison with the pivot left apart meet each other.
     component = F.coalesce("component", "node").alias("component")
-    placed = members.join(connected_components(links), "node", "left").select("bucket", "node", "n_shingles", component)
+    placed = members.join(connected_components(links), "node", "left").select("bucket", "node", component)
     apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = stored(placed.join(apart.select("bucket"), "bucket"), "near-open")
+    open_members = stored(placed.join(apart.select("bucket"), "bucket").join(sketches, "node"), "near-open")
     one, other = open_members.alias("one"), open_members.alias("other")
-    close = F.least("one.n_shingles", "other.n_shingles") * 100 >= F.greatest("one.n_shingles", "other.n_shingles") * MIN_PERCENT
     rest = (
-        one.join(other, "bucket")
-        .where((F.col("one.component") < F.col("other.component")) & close)
+        one.join(
+            other,
+            (F.col("one.bucket") == F.col("other.bucket"))
+            & (F.col("one.component") < F.col("other.component"))
+            & _alike("one", "other"),
+        )
         .select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b"))
         .distinct()
         .join(tested, ["a", "b"], "left_anti")
@@ -165,7 +199,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = connected_components(links.unionByName(_linked(rest, rows)))
 
     nodes = sets.select("set_a", "set_b", "node").join(groups, "node", "left").select("set_a", "set_b", component)
-    placed_rows = sketched.drop("bands").join(nodes, ["set_a", "set_b"], "left")
+    placed_rows = sketched.drop("bands", *SIGNATURE).join(nodes, ["set_a", "set_b"], "left")
     best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("best")
     kept = (
         placed_rows.where("component is not null")
