@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingworks.llm import decontamination, exact_dedup, main_text, mixing, near_dedup, personal_data, toxicity
+from ratingworks.llm import decontamination, exact_dedup, main_text, mixing, near_dedup, personal_data, repeated_spans, toxicity
 from ratingworks.llm.tables import stored
 
 #: The weights that sources take in turn.
@@ -108,3 +108,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select(
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is left after passages seen earlier in the corpus are removed."""
+    return repeated_spans.remove_repeats(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256"
+    )
