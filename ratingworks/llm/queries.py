@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingworks.llm import decontamination, exact_dedup, main_text, mixing, near_dedup, personal_data, repeated_spans, toxicity
+from ratingworks.llm import (
+    conversations,
+    decontamination,
+    exact_dedup,
+    language_model,
+    main_text,
+    mixing,
+    near_dedup,
+    personal_data,
+    repeated_spans,
+    toxicity,
+)
 from ratingworks.llm.tables import stored
 
 #: The weights that sources take in turn.
@@ -115,3 +126,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_spans.remove_repeats(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256"
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a model of the documents outside the held-out fold."""
+    docs = _table(spark, data_dir, "documents")
+    model = language_model.train_language_model(docs.where(~_in_fold(7, 2)))
+    return language_model.score_texts(docs, model).select(
+        "doc_id",
+        _in_fold(7, 2).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One training text per logged conversation, without snapshots that a longer one continues."""
+    return conversations.format_conversations(_table(spark, data_dir, "conversations"))
