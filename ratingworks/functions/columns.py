@@ -24,15 +24,13 @@ RATINGS_HEADER = "userId,movieId,rating,timestamp"
 MOVIES_HEADER = "movieId,title,genres"
 
 # A signed decimal integer, and a plain decimal number with optional exponent.
-DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_INTEGER = r"\A[+-]?[0-9]+\z"
+DECIMAL_NUMBER = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # One CSV field: quoted (inner quotes doubled) or unquoted (never starting with
 # a quote). A record is one or more fields joined by commas.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-CSV_RECORD = rf"^{_CSV_FIELD}(?:,{_CSV_FIELD})*+$"
-# A comma that lies outside quotes: an even number of quotes follows it.
-CSV_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+CSV_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 
 
 def col(c: str | Column) -> Column:
@@ -126,7 +124,7 @@ def split_label(bucket: Column, names: Sequence[str], weights: Sequence[int]) ->
 
 def strip_one_cr(c: str | Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(col(c), "\r$", "")
+    return F.regexp_replace(col(c), r"\r\z", "")
 
 
 def is_decimal_integer(c: str | Column) -> Column:
@@ -153,7 +151,7 @@ def parse_number(c: str | Column) -> Column:
 def csv_fields(line: str | Column) -> Column:
     """Fields of one RFC-4180 record with quotes removed; null if it does not parse."""
     line = col(line)
-    raw = F.split(line, CSV_SEPARATOR, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CSV_FIELD})"), F.lit(1))
     unquoted = F.transform(
         raw,
         lambda f: F.when(

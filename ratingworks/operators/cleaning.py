@@ -24,8 +24,10 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
 
     Output: ``user_id INT, movie_id INT, rating DOUBLE, rated_at TIMESTAMP``.
     """
+    # Few pairs repeat, so rows are dealt out first: an aggregation before that would only sort.
     best = (
         valid_ratings(ratings)
+        .repartition("user_id", "movie_id")
         .groupBy("user_id", "movie_id")
         .agg(F.max(currency()).alias("cur"))
     )

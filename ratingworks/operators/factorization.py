@@ -70,7 +70,8 @@ def als_estimator(
 # stand-alone fit of the same setting.
 ROWS_PER_BLOCK = 1_000_000
 MIN_BLOCKS = 2
-MAX_BLOCKS = 16384
+# Every task of a fit keeps a buffer per pair of a user and an item block: a million at most.
+MAX_BLOCKS = 1000
 
 
 def default_blocks(n_train: int) -> int:

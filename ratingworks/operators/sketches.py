@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from ratingworks.operators.cleaning import VALID_RATINGS_SQL, valid_ratings
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_raters(ratings: DataFrame, log2_registers: int = 14) -> DataFrame:
     """Estimated distinct users per movie over all raw rows with a movie id."""
     return (
         ratings.where(F.col("movie_id").isNotNull())
         .groupBy("movie_id")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log2_registers))).alias("approx_users"))
     )
 
 

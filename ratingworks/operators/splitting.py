@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingworks.functions.columns import hash_bucket, split_label
-from ratingworks.operators.cleaning import CLEAN_RATINGS_SQL
+from ratingworks.functions.columns import hash_bucket, split_label, utc_date
+from ratingworks.operators.cleaning import CLEAN_RATINGS_SQL, VALID_RATINGS_SQL, valid_ratings
 
 SPLIT_NAMES = ("train", "validation", "test")
 SPLIT_WEIGHTS = (6, 2, 2)
@@ -101,6 +101,34 @@ def split_summary(split: DataFrame) -> DataFrame:
     )
 
 
+def user_cold_start_report(ratings: DataFrame, split: DataFrame) -> DataFrame:
+    """Users by the UTC day of their first valid rating, with their held-out and scorable rows.
+
+    Users whose valid ratings all lack a time form a day of their own, null.
+    """
+    first = valid_ratings(ratings).groupBy("user_id").agg(utc_date(F.min("rated_at")).alias("first_day"))
+    train = split.where(F.col("split") == "train")
+    users = train.select("user_id").distinct().withColumn("known_user", F.lit(1))
+    movies = train.select("movie_id").distinct().withColumn("known_movie", F.lit(1))
+    held = (
+        split.where(F.col("split") != "train")
+        .join(movies, "movie_id", "left")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("held_out_rows"), F.count("known_movie").alias("known_rows"))
+        .join(users, "user_id", "left")
+    )
+    scorable = F.when(F.col("known_user").isNotNull(), F.col("known_rows"))
+    return (
+        first.join(held, "user_id", "left")
+        .groupBy("first_day")
+        .agg(
+            F.count("*").alias("new_users"),
+            F.coalesce(F.sum("held_out_rows"), F.lit(0)).alias("held_out_rows"),
+            F.coalesce(F.sum(scorable), F.lit(0)).alias("scorable_rows"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB) for the tests.
 # ---------------------------------------------------------------------------
@@ -131,3 +159,15 @@ SELECT names.split, coalesce(n_rows, 0) AS n_rows, coalesce(n_users, 0) AS n_use
        coalesce(cold_users, 0) AS cold_users
 FROM names LEFT JOIN agg ON names.split = agg.split
 """
+
+USER_COLD_START_REPORT_SQL = f"""
+WITH s AS ({SPLIT_RATINGS_SQL}),
+f AS (SELECT user_id, CAST(min(rated_at) AT TIME ZONE 'UTC' AS DATE) AS first_day FROM ({VALID_RATINGS_SQL}) v GROUP BY user_id),
+h AS (SELECT user_id, count(*) AS held,
+             count(*) FILTER (WHERE user_id IN (SELECT user_id FROM s WHERE split = 'train')
+                                AND movie_id IN (SELECT movie_id FROM s WHERE split = 'train')) AS scorable
+      FROM s WHERE split <> 'train' GROUP BY user_id)
+SELECT first_day, count(*) AS new_users, CAST(coalesce(sum(held), 0) AS BIGINT) AS held_out_rows,
+       CAST(coalesce(sum(scorable), 0) AS BIGINT) AS scorable_rows
+FROM f LEFT JOIN h USING (user_id) GROUP BY first_day
+"""

@@ -29,6 +29,7 @@ from ratingworks.operators.sweeps import (
     GRID_REG_PARAMS,
 )
 from ratingworks.plans.experiments import hyperparameter_grid_search_job, iteration_convergence_job
+from ratingworks.sources.exports import write_metrics
 from ratingworks.sources.files import read_text_lines
 from ratingworks.sources.tables import LINES_SCHEMA, conform
 
@@ -49,6 +50,7 @@ def parse_args(argv=None) -> argparse.Namespace:
         s.add_argument("--input", required=True, nargs="+", help="export files or folders")
         s.add_argument("--input-format", choices=["csv", "lines-parquet"], default="csv")
         s.add_argument("--out", required=True, help="output folder (shared storage)")
+        s.add_argument("--metrics-csv", help="new folder for the sweep table as CSV")
         s.add_argument("--seed", type=int, default=5)
         s.add_argument("--num-blocks", type=int, default=None, help="ALS blocks (default: one per million training ratings)")
         s.add_argument("--parallelism", type=int, default=8, help="fits in flight at once")
@@ -79,6 +81,8 @@ def main(argv=None) -> None:
         sweep = iteration_convergence_job(
             spark, lines, args.out, args.iterations, args.rank, args.reg_param, **common
         )
+    if args.metrics_csv:
+        write_metrics(sweep, args.metrics_csv)
     sweep.orderBy("rank", "reg_param", "max_iter").show(200, truncate=False)
 
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingworks.operators import sweeps
 from ratingworks.plans import common
-from ratingworks.session import new_run_folder
+from ratingworks.session import has_files, new_run_folder
 
 
 def sweep_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,18 +20,16 @@ def merge_into_latest_table(spark: SparkSession, runs: DataFrame, table_dir: str
     Each merge writes a new numbered version and never rewrites the one it
     reads. Merging runs that are already in the table gives an identical version.
     """
-    try:
-        versions = sorted(
-            int(r[0]) for r in spark.read.parquet(table_dir).select("version").distinct().collect()
-        )
-    except AnalysisException:
-        versions = []
-    if versions:
-        current = spark.read.parquet(f"{table_dir}/version={versions[-1]}")
-        merged = sweeps.merge_runs(current, runs)
-    else:
+    latest, nxt = None, 0
+    while has_files(spark, f"{table_dir}/version={nxt}"):
+        # A stopped write leaves a version without _SUCCESS, which is passed over.
+        if has_files(spark, f"{table_dir}/version={nxt}/_SUCCESS"):
+            latest = nxt
+        nxt += 1
+    if latest is None:
         merged = sweeps.latest_per_cell(runs)
-    nxt = (versions[-1] + 1) if versions else 0
+    else:
+        merged = sweeps.merge_runs(spark.read.parquet(f"{table_dir}/version={latest}"), runs)
     merged.write.mode("errorifexists").parquet(f"{table_dir}/version={nxt}")
     return spark.read.parquet(f"{table_dir}/version={nxt}").select(*sweeps.LATEST_COLUMNS)
 

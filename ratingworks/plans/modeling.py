@@ -9,6 +9,8 @@ defaults are the usual best setting of the standard grid: rank 14, reg_param 0.0
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from ratingworks.operators import evaluation
 from ratingworks.operators.catalog import catalog_clean
 from ratingworks.operators.factorization import (
     AlsParams,
+    default_blocks,
     factor_table,
     score_pairs,
     sweep_frame,
@@ -50,14 +53,20 @@ def fit_on_train(split: DataFrame, params: AlsParams = DEFAULT_PARAMS) -> ALSMod
 def train_als_factors(
     spark: SparkSession, data_dir: str, params: AlsParams = DEFAULT_PARAMS, out_dir: str | None = None
 ) -> DataFrame:
-    """Fit on the train split; save the model (with its parameters) and a factor table.
+    """Fit on the train split; save the model, a factor table and the parameters used.
 
     Returns ``side, id, features``: one row per training user and movie.
     """
     out = out_dir or new_run_folder(spark, "als_factors")
     split = stored_split(spark, data_dir, f"{out}/split")
-    model = fit_on_train(split, params)
+    train = _part(split, "train")
+    params = replace(params, num_blocks=params.num_blocks or default_blocks(train.count()))
+    model = train_als(train, params)
     model.write().save(f"{out}/model")
+    used = {**params.sweep_key(), "num_blocks": params.num_blocks}
+    spark.createDataFrame([used], "rank int, reg_param double, max_iter int, seed bigint, num_blocks int").write.parquet(
+        f"{out}/params"
+    )
     factor_table(model).write.mode("errorifexists").partitionBy("side").parquet(f"{out}/factors")
     return spark.read.parquet(f"{out}/factors").select("side", "id", "features")
 

@@ -48,6 +48,11 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return splitting.split_summary(common.split_stored(spark, data_dir))
 
 
+def user_cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of first rating: new users, their held-out rows, and those a model can score."""
+    return splitting.user_cold_start_report(common.ratings(spark, data_dir), common.split_stored(spark, data_dir))
+
+
 def prediction_pairs(spark: SparkSession, data_dir: str, which: str = "validation") -> DataFrame:
     """The (user, movie) pairs of one held-out split, label removed."""
     return splitting.prediction_pairs(common.split(spark, data_dir), which)
@@ -60,7 +65,7 @@ def join_actuals_item_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation RMSE of predicting each movie's training mean."""
-    return evaluation.item_mean_baseline_rmse(common.split_stored(spark, data_dir))
+    return evaluation.item_mean_baseline_rmse(common.split(spark, data_dir))
 
 
 def global_mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:

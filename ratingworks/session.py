@@ -43,3 +43,34 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _statuses(spark: SparkSession, pattern: str) -> list:
+    """What a path or glob pattern matches, in any file system that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return list(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or [])
+
+
+def has_files(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path or glob pattern matches anything."""
+    return bool(_statuses(spark, pattern))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    found = _statuses(spark, path)
+    return len(found) == 1 and found[0].isFile()
+
+
+def finished_or_free(spark: SparkSession, path: str) -> tuple[str, bool]:
+    """The finished table at ``path`` or one of its later attempts, else a free path.
+
+    A write that was stopped leaves a folder without ``_SUCCESS``. Such a folder is neither
+    read nor removed: the table is written again beside it as ``path-2``, ``path-3`` and so on.
+    """
+    attempt, candidate = 1, path
+    while has_files(spark, candidate):
+        if has_files(spark, f"{candidate}/_SUCCESS"):
+            return candidate, True
+        attempt += 1
+        candidate = f"{path}-{attempt}"
+    return candidate, False

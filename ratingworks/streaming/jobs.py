@@ -20,18 +20,16 @@ checkpointed with each batch. Use the RocksDB provider for large state.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ratingworks.functions.columns import currency, is_valid_rating, rating_reason, utc_date, utc_hour_start
 from ratingworks.operators.cleaning import CLEAN_RATINGS_SQL, DISTINCT_RATINGS_SQL, VALID_RATINGS_SQL
 from ratingworks.operators.factorization import score_pairs
+from ratingworks.session import has_files, is_file
 from ratingworks.sources.tables import RATINGS_SCHEMA, SCORE_REQUESTS_SCHEMA
 
 RATING_COLUMNS = [f.name for f in RATINGS_SCHEMA.fields]
@@ -40,8 +38,14 @@ RATING_COLUMNS = [f.name for f in RATINGS_SCHEMA.fields]
 def read_stream(
     spark: SparkSession, source_dir: str, schema=RATINGS_SCHEMA, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A file stream over ``source_dir`` with a declared schema, oldest files first."""
+    """A file stream over ``source_dir`` with a declared schema, oldest files first.
+
+    ``source_dir`` may also be a single stored file.
+    """
     reader = spark.readStream.schema(schema)
+    if is_file(spark, source_dir):
+        source_dir, _, name = source_dir.rstrip("/").rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(source_dir)
@@ -73,10 +77,9 @@ def _run_changelog(df: DataFrame, out_dir: str, mode: str = "update") -> None:
 
 def latest_per_key(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str], schema: str) -> DataFrame:
     """Current table of a change log: for each key, its row from the latest batch."""
-    try:
-        log = spark.read.parquet(f"{out_dir}/log")
-    except AnalysisException:
+    if not has_files(spark, f"{out_dir}/log/*/part-*"):
         return spark.createDataFrame([], schema)
+    log = spark.read.parquet(f"{out_dir}/log")
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(v).alias(v) for v in values]), F.col("batch_id")).alias("_v")
     )
@@ -110,27 +113,33 @@ def distinct_rows(stream: DataFrame) -> DataFrame:
 def stream_ingest_ratings(spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append each distinct arriving row to ``out_dir/history``; invalid rows also go to
     ``out_dir/quarantine`` with their first reason. Returns the history table."""
-    rows = distinct_rows(read_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger))
+    arriving = read_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         batch.write.mode("overwrite").parquet(f"{out_dir}/history/batch_id={batch_id}")
-        bad = batch.withColumn("reason", rating_reason()).where(F.col("reason").isNotNull())
-        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
-        batch.unpersist()
 
+    # Repeated invalid rows all belong in the quarantine, so it reads the rows as they arrive.
+    bad = arriving.withColumn("reason", rating_reason()).where(F.col("reason").isNotNull())
+    quarantine = (
+        bad.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", f"{out_dir}/quarantine")
+        .option("checkpointLocation", f"{out_dir}/checkpoint-quarantine")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _await(quarantine)
     query = (
-        rows.writeStream.outputMode("append")
+        distinct_rows(arriving).writeStream.outputMode("append")
         .foreachBatch(write)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     _await(query)
-    try:
-        return spark.read.parquet(f"{out_dir}/history").select(*RATING_COLUMNS)
-    except AnalysisException:
+    if not has_files(spark, f"{out_dir}/history/*/part-*"):
         return spark.createDataFrame([], RATINGS_SCHEMA)
+    return spark.read.parquet(f"{out_dir}/history").select(*RATING_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -233,65 +242,16 @@ def stream_late_arrivals(
 # Per-movie running stats with re-ratings replacing old values
 # ---------------------------------------------------------------------------
 
-_PAIR_STATE = "has_time boolean, rated_at long, loaded_at long, rating double"
-_DELTAS = "movie_id long, d_count long, d_sum double"
-
-
-def _pair_deltas(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Keep a pair's current rating; emit the change it makes to its movie's count and sum."""
-    best = None
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            cand = (bool(row.has_time), int(row.rated_at_us), int(row.loaded_at_us), float(row.rating))
-            if best is None or cand > best:
-                best = cand
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and tuple(old) >= best:
-        return
-    state.update(best)
-    movie_id = int(key[1])
-    if old is None:
-        yield pd.DataFrame({"movie_id": [movie_id], "d_count": [1], "d_sum": [best[3]]})
-    else:
-        yield pd.DataFrame({"movie_id": [movie_id], "d_count": [0], "d_sum": [best[3] - float(old[3])]})
-
-
 def stream_movie_running_stats(
     spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Per-movie count and mean of current ratings, maintained incrementally.
+    """Per-movie count and mean of current ratings.
 
-    State is kept per (user, movie) pair, never per movie, so the hot movie is
-    spread over all its raters. Each batch emits count and sum deltas per movie,
-    and the table is their running total.
+    The stream keeps the current rating of each (user, movie) pair, never of a movie, so
+    the hot movie is spread over all its raters. Reading sums the pairs up by movie.
     """
-    valid = read_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger).where(is_valid_rating())
-    events = valid.select(
-        "user_id",
-        "movie_id",
-        F.col("rated_at").isNotNull().alias("has_time"),
-        F.coalesce(F.unix_micros("rated_at"), F.lit(0)).alias("rated_at_us"),
-        F.unix_micros("loaded_at").alias("loaded_at_us"),
-        "rating",
-    )
-    deltas = events.groupBy("user_id", "movie_id").applyInPandasWithState(
-        _pair_deltas, _DELTAS, _PAIR_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    _run_changelog(deltas, out_dir, mode="append")
-    try:
-        log = spark.read.parquet(f"{out_dir}/log")
-    except AnalysisException:
-        return spark.createDataFrame([], "movie_id int, n_ratings bigint, mean_rating double")
-    totals = log.groupBy("movie_id").agg(F.sum("d_count").alias("n_ratings"), F.sum("d_sum").alias("_sum"))
-    return totals.where(F.col("n_ratings") > 0).select(
-        F.col("movie_id").cast("int"),
-        F.col("n_ratings").cast("bigint"),
-        (F.col("_sum") / F.col("n_ratings")).alias("mean_rating"),
-    )
+    current = stream_current_ratings_upsert(spark, source_dir, out_dir, max_files_per_trigger)
+    return current.groupBy("movie_id").agg(F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating"))
 
 
 # ---------------------------------------------------------------------------

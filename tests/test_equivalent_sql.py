@@ -23,6 +23,8 @@ CASES = [
     (lines.drop_header_lines, ingest.DROP_HEADER_LINES_SQL),
     (lines.ingest_rating_lines, ingest.INGEST_RATING_LINES_SQL),
     (lines.rating_line_rejects, ingest.RATING_LINE_REJECTS_SQL),
+    (lines.typed_ratings, ingest.TYPED_RATINGS_SQL),
+    (ratings.user_cold_start_report, splitting.USER_COLD_START_REPORT_SQL),
     (lines.ratings_csv_round_trip, lines.RATINGS_CSV_ROUND_TRIP_SQL),
     (lines.catalog_csv_round_trip, lines.CATALOG_CSV_ROUND_TRIP_SQL),
     (lines.write_sweep_metrics, lines.WRITE_SWEEP_METRICS_SQL),
