@@ -14,7 +14,8 @@ Equal sets are merged first. Inside a band's group the members are compared with
 them; after that only members that are not yet connected are compared with each other. A
 group of thousands of copies thus costs about as many comparisons as it has members. Pairs
 whose sketches differ too much to be similar, judged by two bits of every bin, are never
-made, so documents that merely share a passage cost no comparison of texts.
+made, and neither are pairs of documents that hold too many shingles found nowhere else in
+these groups: what two sets share can be no more than what each shares with any other.
 """
 
 from __future__ import annotations
@@ -109,6 +110,17 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct shingle of each text with the text's row number."""
+    for batch in batches:
+        row_ids = batch.column("row_id").to_numpy()
+        for block in text_blocks(batch.column("text")):
+            sets = shingle_sets(block, SHINGLE_WORDS)
+            owner = np.repeat(row_ids[block.first : block.first + len(sets)], [len(x) for x in sets])
+            shingles = np.concatenate(sets).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(shingles)], ["node", "shingle"])
+
+
 def _similar_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full shingle sets reach the limit."""
     for batch in batches:
@@ -123,12 +135,13 @@ def _similar_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
 
-def _linked(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+def _texts_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The texts of some rows. These grow with the corpus, so they are merged and never broadcast."""
+    return stored(rows.select("row_id", "text").join(nodes.distinct().hint("merge"), "row_id"), "near-texts")
+
+
+def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs of row numbers ``a``, ``b`` whose documents are similar on their full sets."""
-    pairs = stored(pairs, "near-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("row_id")).distinct()
-    # The needed rows grow with the corpus, so they are merged and never broadcast.
-    texts = stored(rows.select("row_id", "text").join(needed.hint("merge"), "row_id"), "near-texts")
     joined = pairs
     for side in ("a", "b"):
         joined = joined.join(texts.select(F.col("row_id").alias(side), F.col("text").alias(f"text_{side}")), side)
@@ -163,13 +176,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     sketches = sets.select("node", "n_shingles", *SIGNATURE)
     buckets = sets.select("node", F.explode("bands").alias("bucket"))
-    shared = (
+    pivots = (
         buckets.groupBy("bucket")
         .agg(F.count("*").alias("members"), F.min("node").alias("pivot"))
         .where("members > 1")
         .drop("members")
     )
-    members = stored(buckets.join(shared, "bucket"), "near-buckets")
+    members = stored(buckets.join(pivots, "bucket"), "near-buckets")
 
     tested = members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     likely = (
@@ -177,26 +190,45 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .join(sketches.alias("other"), F.col("b") == F.col("other.node"))
         .where(_alike("one", "other"))
     )
-    links = _linked(likely.select("a", "b"), rows)
+    likely = stored(likely.select("a", "b"), "near-pairs")
+    links = _linked(likely, _texts_of(rows, likely.select(F.explode(F.array("a", "b")).alias("row_id"))))
 
     # Members that the comparison with the pivot left apart meet each other.
     component = F.coalesce("component", "node").alias("component")
     placed = members.join(connected_components(links), "node", "left").select("bucket", "node", component)
     apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = stored(placed.join(apart.select("bucket"), "bucket").join(sketches, "node"), "near-open")
+    open_members = stored(placed.join(apart.select("bucket"), "bucket"), "near-open")
+    open_texts = _texts_of(rows, open_members.select(F.col("node").alias("row_id")))
+    own = (
+        open_texts.mapInArrow(_shingle_rows, "node long, shingle long")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("owners"), F.min("node").alias("node"))
+        .where("owners = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
+    )
+    shared = (
+        sketches.join(own, "node", "left")
+        .withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
+        .where(F.col("common") * 100 >= F.col("n_shingles") * MIN_PERCENT)
+        .drop("own")
+    )
+    open_members = stored(open_members.join(shared, "node"), "near-open")
     one, other = open_members.alias("one"), open_members.alias("other")
+    common = F.least("one.common", "other.common")
     rest = (
         one.join(
             other,
             (F.col("one.bucket") == F.col("other.bucket"))
             & (F.col("one.component") < F.col("other.component"))
+            & (common * 100 >= (F.col("one.n_shingles") + F.col("other.n_shingles") - common) * MIN_PERCENT)
             & _alike("one", "other"),
         )
         .select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b"))
         .distinct()
         .join(tested, ["a", "b"], "left_anti")
     )
-    groups = connected_components(links.unionByName(_linked(rest, rows)))
+    groups = connected_components(links.unionByName(_linked(rest, open_texts)))
 
     nodes = sets.select("set_a", "set_b", "node").join(groups, "node", "left").select("set_a", "set_b", component)
     placed_rows = sketched.drop("bands", *SIGNATURE).join(nodes, ["set_a", "set_b"], "left")
