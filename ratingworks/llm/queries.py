@@ -22,7 +22,6 @@ from ratingworks.llm import (
     repeated_spans,
     toxicity,
 )
-from ratingworks.llm.tables import stored
 
 #: The weights that sources take in turn.
 SOURCE_WEIGHTS = [1.0, 2.0, 3.0]
@@ -68,9 +67,8 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without menus, notices, adverts, comments and markup."""
     pages = _table(spark, data_dir, "pages")
     found = main_text.with_main_text(pages.select("page_id", "url", "html"), main_text.learn_weights(pages))
-    # The text is stored once: its length would otherwise run the extraction again.
-    text = stored(found.select("page_id", "url", F.col("main_text").alias("text")), "main-texts")
-    return text.withColumn("n_chars", F.length("text").cast("long"))
+    text = F.col("main_text")
+    return found.select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
 
 
 def _in_fold(parts: int, fold: int) -> F.Column:
