@@ -2,8 +2,9 @@
 
 Features are the distinct character n-grams of the lower-cased text, hashed to a fixed
 number of bins. Each is scaled by its naive Bayes log-count ratio between toxic and clean
-labelled texts, and the scaled features are brought to unit length, so long documents
-score like short ones. A logistic regression on them gives a score between 0 and 1.
+labelled texts, less the ratio's margin of error, so that n-grams too rare to tell the
+classes apart (and all unknown ones) count for nothing. The scaled features are brought to
+unit length, so long documents score like short ones. A logistic regression on them gives a score between 0 and 1.
 
 The model is fitted on a bounded sample of labelled rows in one task and has a fixed size.
 Scoring runs where the documents are read, without a shuffle.
@@ -21,11 +22,13 @@ from pyspark.sql import functions as F
 from ratingworks.llm.tokens import text_blocks
 
 #: Characters (bytes of UTF-8) in an n-gram.
-NGRAM = 5
+NGRAM = 7
 #: Feature bins, as a power of two.
 BIN_BITS = 20
 #: Labelled rows that the classifier is fitted on at most, chosen by hash of their id.
 MAX_TRAINING_ROWS = 8_000
+#: Standard errors by which each log-count ratio is drawn towards zero.
+RATIO_ERRORS = 2.5
 #: Full passes of the optimiser.
 PASSES = 40
 
@@ -78,10 +81,13 @@ def fit_classifier(features: list[np.ndarray], toxic: np.ndarray, passes: int =
     lengths = np.array([len(f) for f in features])
     bins = np.concatenate(features).astype(np.int32)
     rows = np.repeat(np.arange(len(features), dtype=np.int32), lengths)
-    with_toxic = np.bincount(bins[toxic[rows] == 1], minlength=n_bins) + 1.0
-    with_clean = np.bincount(bins[toxic[rows] == 0], minlength=n_bins) + 1.0
-    ratio = np.log(with_toxic / (toxic.sum() + 1)) - np.log(with_clean / ((1 - toxic).sum() + 1))
-    ratio = ratio.astype(np.float32)
+    with_toxic = np.bincount(bins[toxic[rows] == 1], minlength=n_bins) + share
+    with_clean = np.bincount(bins[toxic[rows] == 0], minlength=n_bins) + 1 - share
+    ratio = np.log(with_toxic / with_clean) - intercept
+    uncertain = np.sqrt(1 / with_toxic + 1 / with_clean)
+    ratio = (np.sign(ratio) * np.maximum(np.abs(ratio) - RATIO_ERRORS * uncertain, 0)).astype(np.float32)
+    telling = ratio[bins] != 0
+    bins, rows = bins[telling], rows[telling]
     values = ratio[bins]
     norms = np.sqrt(np.bincount(rows, values * values, minlength=len(features))) + 1e-9
     values /= norms[rows].astype(np.float32)
