@@ -212,20 +212,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
         .where(F.col("common") * 100 >= F.col("n_shingles") * MIN_PERCENT)
         .drop("own")
+        .join(open_members.groupBy("node").agg(F.array_agg("bucket").alias("buckets")), "node")
     )
     open_members = stored(open_members.join(shared, "node"), "near-open")
     one, other = open_members.alias("one"), open_members.alias("other")
     common = F.least("one.common", "other.common")
+    # Two sets can meet in many buckets; only the first of these makes the pair.
     rest = (
         one.join(
             other,
             (F.col("one.bucket") == F.col("other.bucket"))
             & (F.col("one.component") < F.col("other.component"))
             & (common * 100 >= (F.col("one.n_shingles") + F.col("other.n_shingles") - common) * MIN_PERCENT)
-            & _alike("one", "other"),
+            & _alike("one", "other")
+            & (F.col("one.bucket") == F.array_min(F.array_intersect("one.buckets", "other.buckets"))),
         )
         .select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b"))
-        .distinct()
         .join(tested, ["a", "b"], "left_anti")
     )
     groups = connected_components(links.unionByName(_linked(rest, open_texts)))
