@@ -13,14 +13,17 @@ then compared on their full sets.
 Equal sets are merged first. Inside a band's group the members are compared with one of
 them; after that only members that are not yet connected are compared with each other. A
 group of thousands of copies thus costs about as many comparisons as it has members. Pairs
-whose sketches differ too much to be similar, judged by two bits of every bin, are never
-made, and neither are pairs of documents that hold too many shingles found nowhere else in
-these groups: what two sets share can be no more than what each shares with any other.
+that cannot be similar are never made. Each set keeps the parity of the number of shingles
+in each of 1,024 cells; every cell whose parity differs between two sets stands for at least
+one shingle that only one of them has, so this test loses no link. It is sharp for sets of
+up to about a thousand shingles. For longer ones, two bits of every bin are compared too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +43,14 @@ BAND_BINS = 4
 #: bits on average; one pair in a million at the limit differs in more than this.
 MAX_DIFFERENT_BITS = 66
 
-SIGNATURE = ["s0", "s1", "s2", "s3"]
+#: Cells whose parity is kept; a power of two.
+CELLS = 1024
+
+SIGNATURE = [f"s{i}" for i in range(2 * BINS // 64)]
+PARITY = [f"p{i}" for i in range(CELLS // 64)]
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _BIN_SHIFT = np.uint64(64 - BINS.bit_length() + 1)
+_CELL_SHIFT = np.uint64(64 - CELLS.bit_length() + 1)
 
 
 def sketch(sets: list[np.ndarray]) -> np.ndarray:
@@ -79,11 +87,26 @@ def signatures(table: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8).reshape(len(table), -1), axis=1).view(np.uint64)
 
 
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """Whether each cell holds an odd number of elements, packed into 64-bit numbers per set."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    elements = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+    counts = np.bincount(owner * CELLS + (elements >> _CELL_SHIFT).astype(np.int64), minlength=len(sets) * CELLS)
+    return np.packbits((counts & 1).astype(np.uint8).reshape(len(sets), CELLS), axis=1).view(np.uint64)
+
+
+def _different_bits(one: str, other: str, columns: list[str]) -> Column:
+    return reduce(add, [F.bit_count(F.col(f"{one}.{c}").bitwiseXOR(F.col(f"{other}.{c}"))) for c in columns])
+
+
 def _alike(one: str, other: str) -> Column:
     """Whether the signatures of two aliased tables allow their sets to be similar."""
-    different = [F.bit_count(F.col(f"{one}.s{i}").bitwiseXOR(F.col(f"{other}.s{i}"))) for i in range(4)]
-    small, large = (f(f"{one}.n_shingles", f"{other}.n_shingles") for f in (F.least, F.greatest))
-    return (sum(different[1:], different[0]) <= MAX_DIFFERENT_BITS) & (small * 100 >= large * MIN_PERCENT)
+    sizes = [F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles")]
+    return (
+        (F.least(*sizes) * 100 >= F.greatest(*sizes) * MIN_PERCENT)
+        & (_different_bits(one, other, PARITY) * (100 + MIN_PERCENT) <= (sizes[0] + sizes[1]) * (100 - MIN_PERCENT))
+        & (_different_bits(one, other, SIGNATURE) <= MAX_DIFFERENT_BITS)
+    )
 
 
 def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +115,7 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = shingle_sets(block, SHINGLE_WORDS)
             table = sketch(sets)
             keys = band_keys(table).view(np.int64)
-            signature = signatures(table).view(np.int64)
+            bits = np.hstack([signatures(table), parities(sets)]).view(np.int64)
             rows = batch.slice(block.first, len(sets))
             totals = [[int(mix(s + np.uint64(salt)).sum(dtype=np.uint64)) for s in sets] for salt in (1, 2)]
             yield pa.RecordBatch.from_arrays(
@@ -104,23 +127,12 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.ListArray.from_arrays(
                         np.arange(len(sets) + 1, dtype=np.int32) * keys.shape[1], pa.array(keys.reshape(-1))
                     ),
-                    *[pa.array(signature[:, i]) for i in range(4)],
+                    *[pa.array(column) for column in bits.T],
                 ],
-                ["row_id", "doc_id", "n_shingles", "set_a", "set_b", "bands", *SIGNATURE],
+                ["row_id", "doc_id", "n_shingles", "set_a", "set_b", "bands", *SIGNATURE, *PARITY],
             )
 
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each distinct shingle of each text with the text's row number."""
-    for batch in batches:
-        row_ids = batch.column("row_id").to_numpy()
-        for block in text_blocks(batch.column("text")):
-            sets = shingle_sets(block, SHINGLE_WORDS)
-            owner = np.repeat(row_ids[block.first : block.first + len(sets)], [len(x) for x in sets])
-            shingles = np.concatenate(sets).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(shingles)], ["node", "shingle"])
-
-
 def _similar_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full shingle sets reach the limit."""
     for batch in batches:
@@ -135,13 +147,12 @@ def _similar_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
 
-def _texts_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The texts of some rows. These grow with the corpus, so they are merged and never broadcast."""
-    return stored(rows.select("row_id", "text").join(nodes.distinct().hint("merge"), "row_id"), "near-texts")
-
-
-def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """The pairs of row numbers ``a``, ``b`` whose documents are similar on their full sets."""
+    pairs = stored(pairs, "near-pairs")
+    # These texts grow with the corpus, so they are merged and never broadcast.
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("row_id")).distinct().hint("merge")
+    texts = stored(rows.select("row_id", "text").join(nodes, "row_id"), "near-texts")
     joined = pairs
     for side in ("a", "b"):
         joined = joined.join(texts.select(F.col("row_id").alias(side), F.col("text").alias(f"text_{side}")), side)
@@ -162,19 +173,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         rows.mapInArrow(
             _sketch_rows,
             f"row_id long, doc_id {id_type}, n_shingles long, set_a long, set_b long, bands array<long>, "
-            "s0 long, s1 long, s2 long, s3 long",
+            + ", ".join(f"{c} long" for c in SIGNATURE + PARITY),
         ),
         "near-sketches",
     )
     sets = stored(
         sketched.where("n_shingles > 0")
         .groupBy("set_a", "set_b")
-        .agg(F.min(F.struct("row_id", "n_shingles", "bands", *SIGNATURE)).alias("first"))
+        .agg(F.min(F.struct("row_id", "n_shingles", "bands", *SIGNATURE, *PARITY)).alias("first"))
         .select("set_a", "set_b", F.col("first.row_id").alias("node"), "first.*")
         .drop("row_id"),
         "near-sets",
     )
-    sketches = sets.select("node", "n_shingles", *SIGNATURE)
+    sketches = sets.select("node", "n_shingles", *SIGNATURE, *PARITY)
     buckets = sets.select("node", F.explode("bands").alias("bucket"))
     pivots = (
         buckets.groupBy("bucket")
@@ -190,50 +201,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .join(sketches.alias("other"), F.col("b") == F.col("other.node"))
         .where(_alike("one", "other"))
     )
-    likely = stored(likely.select("a", "b"), "near-pairs")
-    links = _linked(likely, _texts_of(rows, likely.select(F.explode(F.array("a", "b")).alias("row_id"))))
+    links = _linked(likely.select("a", "b"), rows)
 
     # Members that the comparison with the pivot left apart meet each other.
     component = F.coalesce("component", "node").alias("component")
     placed = members.join(connected_components(links), "node", "left").select("bucket", "node", component)
     apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = stored(placed.join(apart.select("bucket"), "bucket"), "near-open")
-    open_texts = _texts_of(rows, open_members.select(F.col("node").alias("row_id")))
-    own = (
-        open_texts.mapInArrow(_shingle_rows, "node long, shingle long")
-        .groupBy("shingle")
-        .agg(F.count("*").alias("owners"), F.min("node").alias("node"))
-        .where("owners = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("own"))
-    )
-    shared = (
-        sketches.join(own, "node", "left")
-        .withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
-        .where(F.col("common") * 100 >= F.col("n_shingles") * MIN_PERCENT)
-        .drop("own")
-        .join(open_members.groupBy("node").agg(F.array_agg("bucket").alias("buckets")), "node")
-    )
-    open_members = stored(open_members.join(shared, "node"), "near-open")
+    open_members = stored(placed.join(apart.select("bucket"), "bucket").join(sketches, "node"), "near-open")
     one, other = open_members.alias("one"), open_members.alias("other")
-    common = F.least("one.common", "other.common")
-    # Two sets can meet in many buckets; only the first of these makes the pair.
+    met = (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.component") < F.col("other.component"))
     rest = (
-        one.join(
-            other,
-            (F.col("one.bucket") == F.col("other.bucket"))
-            & (F.col("one.component") < F.col("other.component"))
-            & (common * 100 >= (F.col("one.n_shingles") + F.col("other.n_shingles") - common) * MIN_PERCENT)
-            & _alike("one", "other")
-            & (F.col("one.bucket") == F.array_min(F.array_intersect("one.buckets", "other.buckets"))),
-        )
+        one.join(other, met & _alike("one", "other"))
         .select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b"))
+        .distinct()
         .join(tested, ["a", "b"], "left_anti")
     )
-    groups = connected_components(links.unionByName(_linked(rest, open_texts)))
+    groups = connected_components(links.unionByName(_linked(rest, rows)))
 
     nodes = sets.select("set_a", "set_b", "node").join(groups, "node", "left").select("set_a", "set_b", component)
-    placed_rows = sketched.drop("bands", *SIGNATURE).join(nodes, ["set_a", "set_b"], "left")
+    placed_rows = sketched.drop("bands", *SIGNATURE, *PARITY).join(nodes, ["set_a", "set_b"], "left")
     best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("best")
     kept = (
         placed_rows.where("component is not null")

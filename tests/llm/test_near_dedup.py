@@ -4,7 +4,7 @@ import re
 
 import numpy as np
 
-from ratingworks.llm.near_dedup import drop_near_duplicates, near_duplicates, sketch
+from ratingworks.llm.near_dedup import drop_near_duplicates, near_duplicates, parities, sketch
 from ratingworks.llm.queries import near_duplicate_groups
 
 from .odd_rows import no_documents, odd_documents
@@ -70,6 +70,15 @@ def test_sketch_fills_all_bins_and_estimates_similarity():
     assert abs((table[0] == table[1]).mean() - 0.8) < 0.15
 
 
+def test_parities_never_differ_more_than_the_sets():
+    random = np.random.default_rng(1)
+    for size in (1, 30, 300, 5000):
+        base = random.integers(0, 2**64, size + size // 3, np.uint64)
+        one, other = parities([base[:size], base[size // 3 :]])
+        assert np.bitwise_count(one ^ other).sum() <= 2 * (size // 3)
+    assert not parities([base[:0]]).any()
+
+
 def test_stored_documents(spark, small_dir):
     rows = [(r["doc_id"], r["text"]) for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()]
     assert found(near_duplicate_groups(spark, small_dir)) == expected(rows)
