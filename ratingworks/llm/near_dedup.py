@@ -16,7 +16,8 @@ group of thousands of copies thus costs about as many comparisons as it has memb
 that cannot be similar are never made. Each set keeps the parity of the number of shingles
 in each of 1,024 cells; every cell whose parity differs between two sets stands for at least
 one shingle that only one of them has, so this test loses no link. It is sharp for sets of
-up to about a thousand shingles. For longer ones, two bits of every bin are compared too.
+up to about a thousand shingles. Two bits of every bin are compared as well, which helps with
+longer sets and misses about one in a million of the pairs at the limit.
 """
 
 from __future__ import annotations
