@@ -1,11 +1,12 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
 Every source's documents are shuffled by a seeded hash and laid end to end, and this
-stream of words is cut into blocks of equal size. The mix is a sequence of slots of one
-block each. Slot i belongs to the source whose share of the cumulative target weights
-holds the i-th golden-ratio point, so every stretch of the mix is close to the target
-weights. A source's slots are ranked, and its r-th slot takes its r-th block, starting
-over when the blocks are used up.
+stream of words is cut into blocks that differ by one word at most. The mix is a sequence
+of slots of one block each. A source has as many slots as its target needs, and its last
+slot ends at the target, so small sources get theirs to the word too. All slots are laid
+on a line by source, and the mix walks over this line in steps near the golden ratio, so
+every stretch of the mix is close to the target weights. A source's slots are ranked, and
+its r-th slot takes its r-th block, starting over when the blocks are used up.
 
 Running sums and ranks are computed in two steps (sums per bucket, then inside each
 bucket), so a source that holds a third of all rows is never in one task.
@@ -13,12 +14,14 @@ bucket), so a source that holds a third of all rows is never in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingworks.llm.tables import row_number_of_scan, stored
 
-#: Words in a block. Small blocks follow the targets closely, even for small sources.
+#: Words in a block at most. Small blocks follow the targets closely, even for small sources.
 BLOCK_WORDS = 64
 #: A source's target, and so the use of each of its documents, ends at this many times its size.
 MAX_REPEATS = 3
@@ -60,11 +63,41 @@ def source_targets(sizes: DataFrame, weights: list[float], max_repeats: int = MA
     )
 
 
-def _golden_point(slot: Column) -> Column:
-    """The fractional part of (slot + 1) times the golden ratio, exact to 1e-10 for any slot."""
-    step = 1 << 20
-    high = F.floor(slot / step) * F.lit(step * GOLDEN_RATIO % 1)
-    return (high + (slot % step + 1) * F.lit(GOLDEN_RATIO)) % F.lit(1.0)
+def _golden_step(n: int) -> int:
+    """A step that visits all of ``n`` places in turn, each stretch of visits evenly spread.
+
+    It has no factor in common with ``n``. Small quotients in Euclid's algorithm, as the
+    golden ratio has them, keep the visits apart.
+    """
+
+    def largest_quotient(step: int) -> float:
+        rest, largest = n, 0
+        while step:
+            largest = max(largest, rest // step)
+            rest, step = step, rest % step
+        return largest if rest == 1 else math.inf
+
+    first = max(int(n * GOLDEN_RATIO), 1)
+    return min(range(first, first + 200), key=largest_quotient)
+
+
+def _place(slot: Column, n: int) -> Column:
+    """The place of a slot on the line of ``n`` slots; products stay in 64 bits up to 2**40 slots."""
+    part, step = 1 << 20, _golden_step(n) % n
+    return (F.floor(slot / part) * F.lit(step * part % n) + slot % part * F.lit(step)) % F.lit(n)
+
+
+def _block_start(block: Column) -> Column:
+    """The first word of a source's block; the first ``longer`` blocks have a word more than ``block_size``."""
+    return block * F.col("block_size") + F.least(block, F.col("longer"))
+
+
+def _block_of(word: Column) -> Column:
+    """The block that holds a word of the source."""
+    in_longer = F.col("longer") * (F.col("block_size") + 1)
+    return F.when(word < in_longer, F.floor(word / (F.col("block_size") + 1))).otherwise(
+        F.col("longer") + F.floor((word - in_longer) / F.col("block_size"))
+    )
 
 
 def _running(df: DataFrame, group: str, bucket: str, order: list[str], value: Column) -> DataFrame:
@@ -109,60 +142,87 @@ def mix_schedule(
     Documents without words take no part. Empty tables give empty results.
     """
     spark = sizes.sparkSession
-    n_rows, total = sizes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    n_rows = sizes.count()
     sources = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
     in_order = Window.orderBy(F.col("source").isNull(), "source")
-    upto = F.sum("target").over(in_order)
-    all_targets = F.sum("target").over(Window.partitionBy())
+    # A source without words has one empty block and no slots.
+    n_blocks = F.greatest(F.ceil(F.col("source_size") / block_words), F.lit(1))
+    last_word = F.col("words_wanted") - 1
+    full_copies = F.floor(last_word / F.col("source_size"))
+    n_slots = full_copies * F.col("n_blocks") + _block_of(last_word % F.col("source_size")) + 1
     sources = stored(
         sources.withColumn("source_no", F.row_number().over(in_order))
-        .withColumn("n_blocks", F.ceil(F.col("source_size") / block_words))
-        .withColumn("share_from", (upto - F.col("target")) / all_targets)
-        .withColumn("share_to", F.when(upto >= all_targets, 1.0).otherwise(upto / all_targets)),
+        .withColumn("n_blocks", n_blocks)
+        .withColumn("block_size", F.floor(F.col("source_size") / F.col("n_blocks")))
+        .withColumn("longer", F.col("source_size") % F.col("n_blocks"))
+        .withColumn("words_wanted", F.round("target").cast("long"))
+        .withColumn("n_slots", F.when(F.col("words_wanted") > 0, n_slots).otherwise(0))
+        .withColumn("places_to", F.sum("n_slots").over(in_order))
+        .withColumn("places_from", F.col("places_to") - F.col("n_slots")),
         "mix-sources",
     )
+    total = sources.agg(F.coalesce(F.sum("n_slots"), F.lit(0))).first()[0]
 
     shuffled = (
         sizes.where("size > 0")
-        .join(sources.select(F.col("source").alias("__source"), "source_no"), F.col("source").eqNullSafe(F.col("__source")))
-        .select("row_id", "doc_id", "size", "source_no", F.xxhash64(F.lit(seed), "doc_id", "row_id").alias("order"))
+        .join(
+            sources.select(F.col("source").alias("__source"), "source_no", "block_size", "longer"),
+            F.col("source").eqNullSafe(F.col("__source")),
+        )
+        .select("row_id", "doc_id", "size", "source_no", "block_size", "longer", F.xxhash64(F.lit(seed), "doc_id", "row_id").alias("order"))
         .withColumn("bucket", F.pmod("order", F.lit(n_rows // BUCKET_ROWS + 1)))
     )
     laid = _running(shuffled, "source_no", "bucket", ["order", "row_id"], F.col("size"))
-    first, last = F.floor(F.col("before") / block_words), F.floor((F.col("before") + F.col("size") - 1) / block_words)
-    start = F.greatest(F.col("before"), F.col("block") * block_words)
-    end = F.least(F.col("before") + F.col("size"), (F.col("block") + 1) * block_words)
+    first, last = _block_of(F.col("before")), _block_of(F.col("before") + F.col("size") - 1)
+    start = F.greatest(F.col("before"), _block_start(F.col("block")))
+    end = F.least(F.col("before") + F.col("size"), _block_start(F.col("block") + 1))
     pieces = laid.withColumn("block", F.explode(F.sequence(first, last))).select(
-        "source_no", "block", "row_id", "doc_id", (start - F.col("before")).alias("first_word"), (end - start).alias("words")
+        "source_no",
+        "block",
+        "row_id",
+        "doc_id",
+        start.alias("from_word"),
+        (start - F.col("before")).alias("first_word"),
+        (end - start).alias("piece_words"),
     )
 
-    # Slots meet the cumulative shares through equal bins of the unit interval.
-    bins = 1024
-    shares = sources.where("share_to > share_from").select(
+    # Slots meet the sources through equal stretches of the line.
+    n_slots = max(int(total), 1)
+    bin_size = -(-n_slots // 1024)
+    shares = sources.where("n_slots > 0").select(
         "source_no",
         "n_blocks",
-        "share_from",
-        "share_to",
+        "source_size",
+        "words_wanted",
+        "places_from",
+        "places_to",
         F.explode(
-            F.sequence(F.floor(F.col("share_from") * bins), F.least(F.floor(F.col("share_to") * bins), F.lit(bins - 1)))
+            F.sequence(F.floor(F.col("places_from") / bin_size), F.floor((F.col("places_to") - 1) / bin_size))
         ).alias("bin"),
     )
     slots = (
-        spark.range(-(-int(total) // block_words))
-        .select(F.col("id").alias("slot"), _golden_point(F.col("id")).alias("point"))
-        .withColumn("bin", F.floor(F.col("point") * bins))
+        spark.range(int(total))
+        .select(F.col("id").alias("slot"), _place(F.col("id"), n_slots).alias("place"))
+        .withColumn("bin", F.floor(F.col("place") / bin_size))
         .join(shares, "bin")
-        .where("point >= share_from and point < share_to")
-        .select("slot", "source_no", "n_blocks", F.floor(F.col("slot") / BUCKET_ROWS).alias("stretch"))
+        .where("place >= places_from and place < places_to")
+        .withColumn("stretch", F.floor(F.col("slot") / BUCKET_ROWS))
+        .select("slot", "source_no", "n_blocks", "source_size", "words_wanted", "stretch")
     )
     ranked = (
         _running(slots, "source_no", "stretch", ["slot"], F.lit(1))
         .withColumn("block", F.col("before") % F.col("n_blocks"))
         .withColumn("copy", F.floor(F.col("before") / F.col("n_blocks")))
-        .where(F.col("copy") < max_repeats)
-        .select("slot", "source_no", "block", "copy")
+        # The first word that this copy of the source no longer gives.
+        .withColumn("stop", F.col("words_wanted") - F.col("copy") * F.col("source_size"))
+        .select("slot", "source_no", "block", "copy", "stop")
+    )
+    schedule = (
+        ranked.join(pieces, ["source_no", "block"])
+        .where("from_word < stop")
+        .withColumn("words", F.least(F.col("piece_words"), F.col("stop") - F.col("from_word")))
+        .select("slot", "copy", "row_id", "doc_id", "first_word", "words")
     )
-    schedule = ranked.join(pieces, ["source_no", "block"]).drop("source_no", "block")
     return schedule, sources
 
 
