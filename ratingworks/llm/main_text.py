@@ -6,8 +6,10 @@ learned from labelled pages, those whose author marked the article with ``<artic
 ``<main>``: a word's score depends on how often words under the same element lie in the
 article, and a tag's cost on how often that tag lies outside it.
 
-Elements that never hold main text (menus, footers, forms, adverts, comments and the like)
-are left out before the scan, so that they are removed from inside the region too.
+Elements beside the article (menus, footers, forms, adverts, comments and the like) are left
+out before the scan, so that they are removed from inside the region too. Forms, and elements
+that only their class, id or role marks, may also stand around the article; those are read
+like any other element.
 """
 
 import html
@@ -16,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -26,8 +29,8 @@ MAX_TRAINING_PAGES = 2_000
 
 #: Elements whose content is never text of the page.
 RAW_ELEMENTS = {"script", "style", "noscript", "template", "svg", "math", "textarea", "title", "iframe", "object", "canvas"}
-#: Elements that hold navigation, controls or notes beside the article.
-SIDE_ELEMENTS = {"nav", "aside", "footer", "form", "button", "select", "dialog", "menu", "head"}
+#: Elements that hold navigation, controls or notes beside the article, and never the article.
+SIDE_ELEMENTS = {"nav", "aside", "footer", "button", "select", "dialog", "menu", "head"}
 #: Elements that start and end a block of text.
 BLOCK_ELEMENTS = set(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer "
@@ -47,14 +50,28 @@ SIDE_WORDS = set(
     "toolbar widget".split()
 )
 #: Names that mark an aside only when they are the whole class name, id or role.
-SIDE_NAMES = {"footer", "header", "complementary", "site-footer", "site-header", "page-footer", "page-header"}
+SIDE_NAMES = set(
+    "footer header complementary site-footer site-header page-footer page-header comments-area comment-list related-posts "
+    "related-articles related-stories newsletter-signup".split()
+)
+#: Names of reader comments and consent notices, which can be longer than the article.
+NOTE_WORDS = set("comment comments commentlist consent cookie cookies disqus gdpr replies respond".split())
+#: A name that starts with one of these tells what else is on the page, as ``has-sidebar`` does.
+NAME_MODIFIERS = {"has", "no", "with", "without"}
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)([^>]*+)>|[^<]+|<",
     re.S,
 )
-_ATTRIBUTE = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+_ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+
+#: Where the article is, by the first of these that a page has.
+_ARTICLE_STARTS = [re.compile(rf"<{name}(?=[\s/>])", re.I) for name in ("main", "article", "h1")]
+#: Everything but running text: tags, comments, links and raw elements.
+_NOT_RUNNING_TEXT = re.compile(
+    rf"<!--.*?(?:-->|\Z)|<({'|'.join(sorted(RAW_ELEMENTS))}|a)(?=[\s>])[^>]*>.*?(?:</\1\s*>|\Z)|<[^>]*>", re.S | re.I
+)
 
 
 @dataclass
@@ -75,16 +92,44 @@ class Block:
     in_article: bool
 
 
-def _is_side(name: str, attributes: str, in_article: bool) -> bool:
-    if name in SIDE_ELEMENTS or (name == "header" and not in_article):
-        return True
+def _side_names(name: str, attributes: str) -> set[str]:
+    """The words in an element's class, id and role that mark an aside."""
+    found: set[str] = set()
     if not attributes or name in MAIN_ELEMENTS or name in VOID_ELEMENTS:
-        return False
+        return found
     for match in _ATTRIBUTE.finditer(attributes):
-        for value in (match[1] or match[2] or match[3] or "").lower().split():
-            if value in SIDE_NAMES or not SIDE_WORDS.isdisjoint(re.split(r"[-_:]+", value)):
-                return True
-    return False
+        for value in (match[2] or match[3] or match[4] or "").lower().split():
+            parts = re.split(r"[-_:]+", value)
+            if value in SIDE_NAMES:
+                found.update(parts)
+            elif name == "section" and match[1].lower() == "id":
+                # The id of a section is often made from its heading, such as "related-work".
+                found.update(SIDE_WORDS & {value})
+            elif parts[0] not in NAME_MODIFIERS:
+                found.update(SIDE_WORDS.intersection(parts))
+    return found
+
+
+class _Page:
+    """Tells which elements of a page stand around its article."""
+
+    def __init__(self, page: str):
+        self.page = page
+
+    @cached_property
+    def article_start(self) -> int:
+        return next((found.start() for tag in _ARTICLE_STARTS if (found := tag.search(self.page))), -1)
+
+    @cached_property
+    def n_words(self) -> int:
+        return self.words(0, len(self.page))
+
+    def words(self, start: int, end: int) -> int:
+        return len(_NOT_RUNNING_TEXT.sub(" ", self.page[start:end]).split())
+
+    def has_article(self, start: int, end: int, by_words: bool) -> bool:
+        """Whether the article starts in this range or, ``by_words``, most running text lies in it."""
+        return start <= self.article_start < end or (by_words and 2 * self.words(start, end) > self.n_words)
 
 
 def _end_of_element(page: str, name: str, at: int) -> int | None:
@@ -103,6 +148,7 @@ def page_blocks(page: str) -> list[Block]:
     text: list[str] = []
     tags: list[str] = []
     element, articles, at = "body", 0, 0
+    whole = _Page(page)
 
     def close_block() -> None:
         nonlocal tags
@@ -126,13 +172,16 @@ def page_blocks(page: str) -> list[Block]:
             text.append(" ")
         if not closing and name not in VOID_ELEMENTS:
             attributes = token[3] or token[6] or ""
-            if name in RAW_ELEMENTS or _is_side(name, attributes, articles > 0):
+            always = name in RAW_ELEMENTS or name in SIDE_ELEMENTS or (name == "header" and articles == 0)
+            names = set() if always else _side_names(name, attributes)
+            if always or names or name == "form":
                 end = None if attributes.endswith("/") else _end_of_element(page, name, at)
                 if end is None and name in RAW_ELEMENTS and not attributes.endswith("/"):
                     end = len(page)
-                at = end or at
-                tags.append(name)
-                continue
+                if always or end is None or not whole.has_article(at, end, by_words=names.isdisjoint(NOTE_WORDS)):
+                    at = end or at
+                    tags.append(name)
+                    continue
         tags.append(name)
         if name in ARTICLE_ELEMENTS:
             articles = max(articles + (-1 if closing else 1), 0)
