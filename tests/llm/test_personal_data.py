@@ -74,6 +74,21 @@ def test_checksums_and_context_add_spans(spark):
     assert local and all(s["score"] > 0.5 for s in local)
 
 
+def test_ibans_end_where_their_country_says(spark):
+    # Sample account numbers from public documentation, in made-up sentences.
+    german, british, norwegian = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"
+    texts = {
+        f"{german} BIC COBADEFFXXX": [german],
+        f"pay {british} EUR 500": [british],
+        f"{german} {british} {norwegian} 12": [german, british, norwegian],
+        f"{german.replace(' ', '')} {norwegian.replace(' ', '')} OK": [german.replace(" ", ""), norwegian.replace(" ", "")],
+        f"{german}1 and {german}X": [],
+    }
+    for row in find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect():
+        text = row["text"]
+        assert [text[s["start"] : s["end"]] for s in row["personal_data"] if s["kind"] == "iban"] == texts[text]
+
+
 def test_stored_documents(spark, small_dir):
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     for row in personal_data_spans(spark, small_dir).collect():
