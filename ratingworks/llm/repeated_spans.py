@@ -8,6 +8,8 @@ found on the dictionary of distinct phrases and the parse (where each phrase occ
 - of equal phrases, all but the first in corpus order are repeats as a whole;
 - distinct phrases around one trigger may still share some strings. Only their suffixes are
   put in order, next to each other by trigger and corpus order, and compared string by string.
+  Where very many phrases share a trigger, their strings are dealt out by hash instead, so
+  that no task holds them all.
 
 Phrases whose trigger occurs once hold no repeat and leave at the first step, so the work
 after it follows the repeated part of the corpus.
@@ -22,12 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingworks.llm.tables import row_number_of_scan, stored
-from ratingworks.llm.tokens import RollingHash, mix, text_blocks
+from ratingworks.llm.tokens import RollingHash, TextBlock, mix, text_blocks
 
 #: Bytes of a passage that counts as a repeat.
 MATCH_BYTES = 100
 #: Bytes that a trigger looks at.
 TRIGGER_BYTES = 24
+#: Distinct phrases around one trigger that one task compares at most.
+PHRASES_IN_TASK = 5_000
 #: String starts handled at once in a text; positions take the low bits of a packed number.
 STRETCH = 1 << 22
 _POSITION = np.uint64((1 << 24) - 1)
@@ -90,20 +94,65 @@ def _phrase_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _phrase_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the phrases listed for each text."""
     for batch in batches:
-        rows: dict[str, list] = {c: [] for c in ("trigger", "place", "row_id", "start", "body")}
+        rows: dict[str, list] = {c: [] for c in ("trigger", "many", "place", "row_id", "start", "body")}
         texts = batch.column("text").cast(pa.large_binary())
         for i, phrases in enumerate(batch.column("phrases").to_pylist()):
             text = texts[i].as_py()
             for p in phrases:
                 rows["trigger"].append(p["trigger"])
+                rows["many"].append(p["many"])
                 rows["start"].append(p["start"])
                 rows["body"].append(text[p["start"] : p["start"] + p["strings"] + MATCH_BYTES - 1])
             for c in ("place", "row_id"):
                 rows[c] += [batch.column(c)[i].as_py()] * len(phrases)
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+        types = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
         yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(rows.values(), types, strict=True)], list(rows))
 
 
+def _strings(block: TextBlock, triggers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All strings of a block of phrases: the phrase's number, the offset in it, and a hash with its trigger."""
+    counts = np.diff(block.offsets) - MATCH_BYTES + 1
+    row = np.repeat(np.arange(len(triggers)), counts)
+    offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    start = block.offsets[:-1][row] + offset
+    return row, offset, mix(RollingHash(block.data).of(start, start + MATCH_BYTES) + triggers.view(np.uint64)[row])
+
+
+def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per string of each phrase."""
+    for batch in batches:
+        triggers, places, row_ids, starts = (batch.column(c).to_numpy() for c in ("trigger", "place", "row_id", "start"))
+        for block in text_blocks(batch.column("body")):
+            row, offset, keys = _strings(block, triggers[block.first : block.first + len(block.offsets) - 1])
+            row = row + block.first
+            columns = [keys.view(np.int64), places[row], row_ids[row], starts[row], offset.astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["string", "place", "row_id", "start", "offset"])
+
+
+def _repeated_by_hash(bodies: DataFrame) -> DataFrame:
+    """The same runs as ``_repeated_strings`` finds, with the strings dealt out by hash."""
+    strings = bodies.select("trigger", "place", "row_id", "start", "body").mapInArrow(
+        _string_rows, "string long, place long, row_id long, start int, offset int"
+    )
+    order = F.struct("place", "row_id", (F.col("start") + F.col("offset")).alias("at"))
+    again = strings.groupBy("string").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    offsets = F.col("offsets")
+    first = F.filter(offsets, lambda o: ~F.array_contains(offsets, o - 1))
+    last = F.filter(offsets, lambda o: ~F.array_contains(offsets, o + 1))
+    return (
+        strings.join(again.hint("merge"), "string")
+        .where(order != F.col("first"))
+        .groupBy("row_id", "start")
+        .agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
+        .select("row_id", "start", F.explode(F.arrays_zip(first.alias("first"), last.alias("last"))).alias("run"))
+        .select(
+            "row_id",
+            (F.col("start") + F.col("run.first")).alias("first"),
+            (F.col("start") + F.col("run.last") + MATCH_BYTES).alias("end"),
+        )
+    )
+
+
 def _repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of strings that an earlier phrase of the same trigger holds.
 
@@ -117,11 +166,7 @@ def _repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         triggers = batch.column("trigger").to_numpy()
         for block in text_blocks(batch.column("body")):
             own = triggers[block.first : block.first + len(block.offsets) - 1]
-            counts = np.diff(block.offsets) - MATCH_BYTES + 1
-            row = np.repeat(np.arange(len(own)), counts)
-            offset = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-            start = block.offsets[:-1][row] + offset
-            keys = mix(RollingHash(block.data).of(start, start + MATCH_BYTES) + own.view(np.uint64)[row])
+            row, offset, keys = _strings(block, own)
             repeated = np.ones(len(keys), bool)
             repeated[np.unique(keys, return_index=True)[1]] = False
             if own[0] == carried:
@@ -171,14 +216,17 @@ def _without_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases_in_task: int = PHRASES_IN_TASK
+) -> DataFrame:
     """Remove every byte that lies in a 100-byte string which also starts earlier in the corpus.
 
     The corpus order is by integer id, then row, then position; null ids come last. Strings
     never cross texts and are judged on the input. Works on the UTF-8 bytes of a stored
     table. Returns one row per input row: ``row_id`` (scan number), ``doc_id``, ``n_bytes``,
     ``n_removed``, ``spans`` (maximal removed runs, end exclusive), ``kept_sha256`` and
-    ``kept_bytes``. Null texts count as empty.
+    ``kept_bytes``. Null texts count as empty. ``phrases_in_task`` changes how the work is
+    dealt out, never the result.
     """
     rows = docs.select(
         row_number_of_scan().alias("row_id"),
@@ -204,25 +252,31 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .select("row_id", F.col("start").alias("first"), (F.col("start") + F.col("strings") + MATCH_BYTES - 1).alias("end"))
     )
 
-    contested = dictionary.groupBy("trigger").agg(F.count("*").alias("phrases")).where("phrases > 1").select("trigger")
+    contested = dictionary.groupBy("trigger").agg(F.count("*").alias("phrases")).where("phrases > 1")
+    many = (F.col("phrases") > phrases_in_task).alias("many")
     listed = (
-        dictionary.join(contested, "trigger")
+        dictionary.join(contested.select("trigger", many), "trigger")
         .groupBy(F.col("first.row_id").alias("row_id"))
-        .agg(F.collect_list(F.struct("trigger", F.col("first.start").alias("start"), "strings")).alias("phrases"))
+        .agg(F.collect_list(F.struct("trigger", "many", F.col("first.start").alias("start"), "strings")).alias("phrases"))
     )
     bodies = stored(
         rows.select("row_id", "place", "text")
         .join(listed.hint("merge"), "row_id")
-        .mapInArrow(_phrase_texts, "trigger long, place long, row_id long, start int, body binary"),
+        .mapInArrow(_phrase_texts, "trigger long, many boolean, place long, row_id long, start int, body binary"),
         "phrase-texts",
     )
     partial = (
-        bodies.repartition("trigger")
+        bodies.where("not many")
+        .repartition("trigger")
         .sortWithinPartitions("trigger", "place", "row_id", "start")
         .mapInArrow(_repeated_strings, "row_id long, first int, end int")
     )
     ranges = stored(
-        whole.unionByName(partial).groupBy("row_id").agg(F.collect_list(F.struct("first", "end")).alias("ranges")), "ranges"
+        whole.unionByName(partial)
+        .unionByName(_repeated_by_hash(bodies.where("many")))
+        .groupBy("row_id")
+        .agg(F.collect_list(F.struct("first", "end")).alias("ranges")),
+        "ranges",
     )
     id_type = docs.schema[id_col].dataType.simpleString()
     return (

@@ -5,6 +5,7 @@ import random
 
 from ratingworks.llm.queries import repeated_passages
 from ratingworks.llm.repeated_spans import remove_repeats
+from ratingworks.llm.tables import stored
 
 from .odd_rows import no_documents, odd_documents
 
@@ -36,6 +37,21 @@ def test_small_and_odd_rows(spark):
     assert sorted(found, key=repr) == expected(rows + odd)
 
 
+def test_many_phrases_around_one_string(spark):
+    chance = random.Random(5)
+    common = "".join(chance.choice("abcdefgh ") for _ in range(110))
+    texts = [
+        "".join(chance.choice("abcdefgh ") for _ in range(90)) + common[i % 3 * 20 :] + "".join(chance.choice("xyz") for _ in range(90))
+        for i in range(300)
+    ]
+    texts += [t[40:230] for t in texts[::7]]
+    rows = list(enumerate(texts))
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string"), "common-string")
+    for phrases_in_task in (1, 100, 5_000):
+        found = [(r[1], r[2], r[3], len(r[4]), r[5]) for r in remove_repeats(docs, phrases_in_task=phrases_in_task).collect()]
+        assert sorted(found, key=repr) == expected(rows)
+
+
 def test_empty_table(spark):
     assert remove_repeats(no_documents(spark)).collect() == []
 
