@@ -35,7 +35,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How often the training mix repeats each document, with its text."""
+    """Which words of each document the training mix takes, and in which of its slots."""
     return mixing.with_mix(docs, queries.SOURCE_WEIGHTS)
 
 

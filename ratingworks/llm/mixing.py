@@ -236,29 +236,41 @@ def mix_sources(
 ) -> DataFrame:
     """What the mix takes of each row of a stored table.
 
-    Returns ``row_id``, ``doc_id``, ``size``, ``source_size``, ``target`` (its source's) and
+    Returns ``row_id``, ``doc_id``, ``size``, ``source_size``, ``target`` (its source's),
     ``taken`` (words the mix takes, repeats counted; at most ``MAX_REPEATS`` times the
-    size). Null texts have size 0; a null source is a source of its own, the last one.
+    size) and ``pieces``: an array of ``slot``, ``copy``, ``first_word`` and ``words``, in the
+    mix's order. Null texts have size 0; a null source is a source of its own, the last one.
     """
     sizes = document_sizes(docs, id_col, text_col, source_col)
     schedule, sources = mix_schedule(sizes, weights, seed)
-    taken = schedule.groupBy("row_id").agg(F.sum("words").alias("taken"))
+    piece = F.struct("slot", "copy", "first_word", "words")
+    taken = schedule.groupBy("row_id").agg(
+        F.sum("words").alias("taken"), F.sort_array(F.collect_list(piece)).alias("pieces")
+    )
     by_source = sources.select(F.col("source").alias("__source"), "source_size", "target")
     return (
         sizes.join(by_source, F.col("source").eqNullSafe(F.col("__source")))
         .join(taken, "row_id", "left")
         .select(
-            "row_id", "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+            "row_id",
+            "doc_id",
+            "size",
+            "source_size",
+            "target",
+            F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+            F.coalesce("pieces", F.array().cast(taken.schema["pieces"].dataType)).alias("pieces"),
         )
     )
 
 
 def with_mix(docs: DataFrame, weights: list[float], seed: int = 0) -> DataFrame:
-    """The rows of a stored documents table with ``size``, ``source_size``, ``target`` and ``taken``.
+    """The rows of a stored documents table with what the mix takes of each.
 
-    Columns of these names are replaced.
+    Adds ``size``, ``source_size``, ``target``, ``taken`` and ``pieces`` as ``mix_sources`` gives
+    them. The pieces of all rows in the order of their slots, and within a slot of their
+    rows, are the mix. Columns of these names are replaced.
     """
-    added = ["size", "source_size", "target", "taken"]
+    added = ["size", "source_size", "target", "taken", "pieces"]
     taken = mix_sources(docs, weights, seed=seed).select(F.col("row_id").alias("__row_id"), *added)
     rows = docs.drop(*added).withColumn("__row_id", row_number_of_scan())
     return rows.join(taken, "__row_id").drop("__row_id")

@@ -60,7 +60,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all sources at the target weights takes of each document."""
-    return mixing.mix_sources(_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).drop("row_id")
+    return mixing.mix_sources(_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).drop("row_id", "pieces")
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
