@@ -6,11 +6,14 @@ phrases; a phrase holds all 100-byte strings that its trigger stands for. Repeti
 found on the dictionary of distinct phrases and the parse (where each phrase occurs):
 
 - of equal phrases, all but the first in corpus order are repeats as a whole;
-- distinct phrases around one trigger may still share some strings. Only their suffixes are
-  put in order, next to each other by trigger and corpus order, and compared string by string.
+- distinct phrases around one trigger may still share some strings. They are put next to each
+  other by trigger and corpus order, and their 100-byte strings are looked up in a set.
   Where very many phrases share a trigger, their strings are dealt out by hash instead, so
   that no task holds them all.
 
+No suffix array is built, as one with 8-byte positions takes eight times the size of the
+text. Phrases and strings are compared by 64-bit hashes instead.
+
 Phrases whose trigger occurs once hold no repeat and leave at the first step, so the work
 after it follows the repeated part of the corpus.
 """
