@@ -14,12 +14,14 @@ from ratingworks.llm import (
     conversations,
     decontamination,
     exact_dedup,
+    filter_audit,
     language_model,
     main_text,
     mixing,
     near_dedup,
     personal_data,
     repeated_spans,
+    simhash,
     toxicity,
 )
 
@@ -144,3 +146,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One training text per logged conversation, without snapshots that a longer one continues."""
     return conversations.format_conversations(_table(spark, data_dir, "conversations"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove of each language, in every order of application."""
+    docs = _table(spark, data_dir, "documents")
+    counts = filter_audit.count_failures(
+        docs,
+        filter_audit.quality_failures(F.col("text")),
+        F.coalesce(F.col("lang"), F.lit("")),
+        _table(spark, data_dir, "labels"),
+    )
+    return filter_audit.audit_filters(counts, "ABCDE")
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are linked by chains of fingerprints that differ in two bits at most."""
+    return simhash.simhash_groups(_table(spark, data_dir, "documents"))
