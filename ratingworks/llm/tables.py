@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingworks.session import new_run_folder
@@ -35,3 +35,20 @@ def row_number_of_scan() -> Column:
     alike. Do not use it on a shuffled DataFrame; store that first.
     """
     return F.monotonically_increasing_id()
+
+
+def place_in_groups(rows: DataFrame, group: str, order: list[Column]) -> DataFrame:
+    """Add ``place``: the number of each row in its group, from 1, in the given order.
+
+    Rows are dealt out by ranges of group and order, so a group of any size is spread over
+    many tasks. Each range numbers its own rows and adds the rows of the ranges before it.
+    Rows that are equal in ``order`` get their places in any order.
+    """
+    ranges = rows.repartitionByRange(F.col(group), *order).withColumn("__range", F.spark_partition_id())
+    spread = stored(ranges, "ranges")
+    earlier = Window.partitionBy(group).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = spread.groupBy(group, "__range").agg(F.count("*").alias("__rows"))
+    before = counts.select(group, "__range", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__before"))
+    inside = F.row_number().over(Window.partitionBy(group, "__range").orderBy(*order))
+    numbered = spread.withColumn("place", inside).join(before, [group, "__range"])
+    return numbered.withColumn("place", F.col("place") + F.col("__before")).select(*rows.columns, "place")
