@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingworks.llm.tables import row_number_of_scan, stored
+from ratingworks.llm.tables import ROW_ID, stored, with_row_id
 
 #: Characters per block: most documents are one block, and no shuffled row is longer.
 BLOCK_CHARS = 16_384
@@ -47,14 +47,14 @@ def exact_duplicates(
 ) -> DataFrame:
     """Group the rows of a stored table by their text without white space.
 
-    Returns one row per input row: ``row_id`` (its scan number), ``doc_id``, ``keep_id``,
+    Returns one row per input row: ``row_id`` (see ``with_row_id``), ``doc_id``, ``keep_id``,
     ``group_size``, ``kept`` and ``text_sha256`` (of the normalised text, in lower-case
     hex). The row with the most characters in the original text stays, then the smallest
-    id, a null id last, then the first such row. Null and blank texts are equal to each
+    id, a null id last, then one such row. Null and blank texts are equal to each
     other. Other columns are ignored; an empty table gives an empty result.
     """
-    rows = docs.select(
-        row_number_of_scan().alias("row_id"),
+    rows = with_row_id(docs).select(
+        F.col(ROW_ID).alias("row_id"),
         F.col(id_col).alias("doc_id"),
         F.coalesce(F.length(text_col), F.lit(0)).alias("n_chars"),
         without_white_space(F.col(text_col)).alias("body"),
@@ -118,5 +118,6 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of a stored table that stay, with all their columns."""
-    dropped = exact_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(F.col("row_id").alias("__row_id"))
-    return docs.withColumn("__row_id", row_number_of_scan()).join(dropped, "__row_id", "left_anti").drop("__row_id")
+    docs = with_row_id(docs)
+    dropped = exact_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(F.col("row_id").alias(ROW_ID))
+    return docs.join(dropped, ROW_ID, "left_anti").drop(ROW_ID)

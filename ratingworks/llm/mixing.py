@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingworks.llm.tables import row_number_of_scan, stored
+from ratingworks.llm.tables import ROW_ID, stored, with_row_id
 
 #: Words in a block at most. Small blocks follow the targets closely, even for small sources.
 BLOCK_WORDS = 64
@@ -117,8 +117,8 @@ def _running(df: DataFrame, group: str, bucket: str, order: list[str], value: Co
 def document_sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """``row_id``, ``doc_id``, ``source`` and ``size`` in words of each row of a stored table."""
     return stored(
-        docs.select(
-            row_number_of_scan().alias("row_id"),
+        with_row_id(docs).select(
+            F.col(ROW_ID).alias("row_id"),
             F.col(id_col).alias("doc_id"),
             F.col(source_col).cast("string").alias("source"),
             n_words(F.col(text_col)).alias("size"),
@@ -163,13 +163,15 @@ def mix_schedule(
     )
     total = sources.agg(F.coalesce(F.sum("n_slots"), F.lit(0))).first()[0]
 
+    # Row numbers depend on the files, so only rows without an id are shuffled by them.
+    order = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("row_id")))
     shuffled = (
         sizes.where("size > 0")
         .join(
             sources.select(F.col("source").alias("__source"), "source_no", "block_size", "longer"),
             F.col("source").eqNullSafe(F.col("__source")),
         )
-        .select("row_id", "doc_id", "size", "source_no", "block_size", "longer", F.xxhash64(F.lit(seed), "doc_id", "row_id").alias("order"))
+        .select("row_id", "doc_id", "size", "source_no", "block_size", "longer", order.alias("order"))
         .withColumn("bucket", F.pmod("order", F.lit(n_rows // BUCKET_ROWS + 1)))
     )
     laid = _running(shuffled, "source_no", "bucket", ["order", "row_id"], F.col("size"))
@@ -271,6 +273,6 @@ def with_mix(docs: DataFrame, weights: list[float], seed: int = 0) -> DataFrame:
     rows, are the mix. Columns of these names are replaced.
     """
     added = ["size", "source_size", "target", "taken", "pieces"]
-    taken = mix_sources(docs, weights, seed=seed).select(F.col("row_id").alias("__row_id"), *added)
-    rows = docs.drop(*added).withColumn("__row_id", row_number_of_scan())
-    return rows.join(taken, "__row_id").drop("__row_id")
+    docs = with_row_id(docs.drop(*added))
+    taken = mix_sources(docs, weights, seed=seed).select(F.col("row_id").alias(ROW_ID), *added)
+    return docs.join(taken, ROW_ID).drop(ROW_ID)

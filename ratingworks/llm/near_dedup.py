@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingworks.llm.components import connected_components
-from ratingworks.llm.tables import row_number_of_scan, stored
+from ratingworks.llm.tables import ROW_ID, stored, with_row_id
 from ratingworks.llm.tokens import mix, shingle_sets, text_blocks
 
 SHINGLE_WORDS = 5
@@ -163,12 +163,12 @@ def _linked(pairs: DataFrame, rows: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group the rows of a stored table by chains of similar documents.
 
-    Returns one row per input row: ``row_id`` (its scan number), ``doc_id``, ``n_shingles``,
+    Returns one row per input row: ``row_id`` (see ``with_row_id``), ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest id in the group) and ``keep_row`` (the row number of the
     document that stays). A text of fewer than five words, but not none, is one shingle.
     Null texts and texts without words are linked with nothing. Null ids come last.
     """
-    rows = docs.select(row_number_of_scan().alias("row_id"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    rows = with_row_id(docs).select(F.col(ROW_ID).alias("row_id"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = docs.schema[id_col].dataType.simpleString()
     sketched = stored(
         rows.mapInArrow(
@@ -240,5 +240,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group of similar documents of a stored table, with all columns."""
-    dropped = near_duplicates(docs, id_col, text_col).where("row_id <> keep_row").select(F.col("row_id").alias("__row_id"))
-    return docs.withColumn("__row_id", row_number_of_scan()).join(dropped, "__row_id", "left_anti").drop("__row_id")
+    docs = with_row_id(docs)
+    dropped = near_duplicates(docs, id_col, text_col).where("row_id <> keep_row").select(F.col("row_id").alias(ROW_ID))
+    return docs.join(dropped, ROW_ID, "left_anti").drop(ROW_ID)

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingworks.llm.tables import row_number_of_scan, stored
+from ratingworks.llm.tables import ROW_ID, stored, with_row_id
 from ratingworks.llm.tokens import RollingHash, TextBlock, mix, text_blocks
 
 #: Bytes of a passage that counts as a repeat.
@@ -226,13 +226,13 @@ def remove_repeats(
 
     The corpus order is by integer id, then row, then position; null ids come last. Strings
     never cross texts and are judged on the input. Works on the UTF-8 bytes of a stored
-    table. Returns one row per input row: ``row_id`` (scan number), ``doc_id``, ``n_bytes``,
+    table. Returns one row per input row: ``row_id`` (see ``with_row_id``), ``doc_id``, ``n_bytes``,
     ``n_removed``, ``spans`` (maximal removed runs, end exclusive), ``kept_sha256`` and
     ``kept_bytes``. Null texts count as empty. ``phrases_in_task`` changes how the work is
     dealt out, never the result.
     """
-    rows = docs.select(
-        row_number_of_scan().alias("row_id"),
+    rows = with_row_id(docs).select(
+        F.col(ROW_ID).alias("row_id"),
         F.col(id_col).alias("doc_id"),
         F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("place"),
         F.coalesce(F.col(text_col), F.lit("")).alias("text"),

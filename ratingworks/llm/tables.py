@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingworks.session import new_run_folder
 
+#: The column that names a row; see ``with_row_id``.
+ROW_ID = "__row_id"
+
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -28,13 +32,38 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def row_number_of_scan() -> Column:
-    """A unique BIGINT per row of a stored table.
+def _numbers_overlap(keyed: DataFrame) -> bool:
+    """Whether rows of two files could share a number."""
+    files = keyed.groupBy("first").agg(
+        F.max("row").alias("last_row"), (F.min("path") != F.max("path")).alias("same_start")
+    )
+    gap = F.lead("first").over(Window.orderBy("first")).cast("decimal(20,0)") - F.col("first")
+    return not files.withColumn("gap", gap).where("same_start or gap <= last_row").isEmpty()
+
 
-    It follows the files' order, so two scans of one stored table number its rows
-    alike. Do not use it on a shuffled DataFrame; store that first.
+def with_row_id(docs: DataFrame) -> DataFrame:
+    """Add a BIGINT column ``__row_id`` that names each row of a stored table.
+
+    A row's number is its place in its file, counted from a number that the file's path gives.
+    It is the same in every scan, however the files are split among tasks. Rows that do not
+    come from files, or from files without row numbers, are stored first. Rows that already
+    have the column keep it. The files' numbers are checked, and drawn again if two files
+    overlap. Pass only rows of a table here, filtered or not, never rows made from them.
     """
-    return F.monotonically_increasing_id()
+    if ROW_ID in docs.columns:
+        return docs
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = stored(docs, "rows")
+    path, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    seed = 0
+    while True:
+        # Two bits are left free, so adding a row's place never overflows.
+        first = F.shiftright(F.xxhash64(F.lit(seed), path), 2)
+        if not _numbers_overlap(docs.select(path.alias("path"), row.alias("row"), first.alias("first"))):
+            return docs.withColumn(ROW_ID, first + row)
+        seed += 1
 
 
 def place_in_groups(rows: DataFrame, group: str, order: list[Column]) -> DataFrame:
