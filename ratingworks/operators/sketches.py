@@ -20,12 +20,14 @@ from ratingworks.operators.cleaning import VALID_RATINGS_SQL, valid_ratings
 
 
 def approx_distinct_raters(ratings: DataFrame, log2_registers: int = 14) -> DataFrame:
-    """Estimated distinct users per movie over all raw rows with a movie id."""
-    return (
-        ratings.where(F.col("movie_id").isNotNull())
-        .groupBy("movie_id")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log2_registers))).alias("approx_users"))
-    )
+    """Estimated distinct users per movie over all raw rows with a movie id.
+
+    A sketch estimates from its registers or from the order in which users came. The union of
+    a sketch with itself only has registers, so repeated rows never change the estimate.
+    """
+    sketch = F.hll_sketch_agg("user_id", F.lit(log2_registers)).alias("sketch")
+    sketches = ratings.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(sketch)
+    return sketches.select("movie_id", F.hll_sketch_estimate(F.hll_union("sketch", "sketch")).alias("approx_users"))
 
 
 def approx_rating_median(clean: DataFrame, accuracy: int = 1000) -> DataFrame:
