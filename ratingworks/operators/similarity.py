@@ -138,6 +138,19 @@ def item_neighbour_recommendations(clean: DataFrame, neighbours: DataFrame, k: i
     )
 
 
+def neighbour_predictions(train: DataFrame, neighbours: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``user_id, movie_id, prediction`` of the pairs that the user's similar movies can predict.
+
+    The prediction of a movie is the mean of the user's training ratings of the movies that list
+    it as a neighbour, weighted by similarity. Every training rating speaks for at most as many
+    movies as its list is long, so no pair of a user's movies is made.
+    """
+    lists = neighbours.select(F.col("movie_id").alias("_j"), F.col("neighbour_id").alias("movie_id"), "sim")
+    spoken = train.select("user_id", F.col("movie_id").alias("_j"), "rating").join(lists, "_j")
+    found = spoken.join(pairs, ["user_id", "movie_id"], "left_semi").groupBy("user_id", "movie_id")
+    return found.agg((F.sum(F.col("sim") * F.col("rating")) / F.sum("sim")).alias("prediction"))
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB) for the tests: the plain self-join on user.
 # ---------------------------------------------------------------------------

@@ -26,6 +26,13 @@ GRID_REG_PARAMS = (
     0.03333333, 0.03888889, 0.04444444, 0.05,
 )
 GRID_MAX_ITER = 10
+
+
+def grid_reg_param(number: int) -> float:
+    """The regularisation with this number on the grid, which may be continued beyond its ends."""
+    return round(number / 180, 8)
+
+
 # The standard convergence sweep: iteration counts at rank 12 and reg_param 0.1.
 CONVERGENCE_ITERS = (10, 12, 14, 16, 18, 20, 22, 24)
 CONVERGENCE_RANK = 12

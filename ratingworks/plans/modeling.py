@@ -118,7 +118,7 @@ def holdout_rmse(spark: SparkSession, data_dir: str, params: AlsParams = DEFAULT
     return sweep_frame(spark, [{**params.sweep_key(), **metrics}])
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queued requests, each request_id once.
 
     Redelivered copies of a request are identical. The smallest copy is kept
@@ -137,7 +137,7 @@ def predict_ratings(
     out = out_dir or new_run_folder(spark, "predictions")
     split = stored_split(spark, data_dir, f"{out}/split")
     model = fit_on_train(split, params)
-    pairs = _requests(spark, data_dir).where(F.col("movie_id").isNotNull())
+    pairs = latest_requests(spark, data_dir).where(F.col("movie_id").isNotNull())
     scored = score_pairs(model, pairs).select("request_id", "user_id", "movie_id", "prediction")
     scored.write.mode("errorifexists").parquet(f"{out}/predictions")
     written = spark.read.parquet(f"{out}/predictions")
@@ -164,6 +164,13 @@ def _recommend_for(spark, data_dir, params, k, users, out_dir, name, with_model=
     return (written, model) if with_model else written
 
 
+def recommend_with_model(
+    spark: SparkSession, data_dir: str, params: AlsParams, k: int, out_dir: str
+) -> tuple[DataFrame, ALSModel]:
+    """The top-k lists of every user with factors, and the model behind them; the split is in ``out_dir``."""
+    return _recommend_for(spark, data_dir, params, k, None, out_dir, "recommendations", with_model=True)
+
+
 def recommend_top_k(
     spark: SparkSession, data_dir: str, k: int = 10, params: AlsParams = DEFAULT_PARAMS, out_dir: str | None = None
 ) -> DataFrame:
@@ -176,7 +183,7 @@ def recommend_for_requests(
 ) -> DataFrame:
     """Top-k lists only for users who queued a request without a movie."""
     users = (
-        _requests(spark, data_dir)
+        latest_requests(spark, data_dir)
         .where(F.col("movie_id").isNull() & id_in_range("user_id"))
         .select(F.col("user_id").cast("int").alias("user_id"))
         .distinct()
@@ -204,7 +211,7 @@ def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     train = common.split_stored(spark, data_dir).where(F.col("split") == "train")
     users = train.select(F.col("user_id").cast("bigint").alias("user_id")).distinct().withColumn("_u", F.lit(True))
     movies = train.select(F.col("movie_id").cast("bigint").alias("movie_id")).distinct().withColumn("_m", F.lit(True))
-    reqs = _requests(spark, data_dir)
+    reqs = latest_requests(spark, data_dir)
     flagged = reqs.join(users, "user_id", "left").join(movies, "movie_id", "left")
     outcome = (
         F.when(F.col("_u").isNull(), F.lit("cold_user"))

@@ -45,7 +45,7 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _statuses(spark: SparkSession, pattern: str) -> list:
+def matching_files(spark: SparkSession, pattern: str) -> list:
     """What a path or glob pattern matches, in any file system that Spark reads."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     return list(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or [])
@@ -53,11 +53,11 @@ def _statuses(spark: SparkSession, pattern: str) -> list:
 
 def has_files(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob pattern matches anything."""
-    return bool(_statuses(spark, pattern))
+    return bool(matching_files(spark, pattern))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    found = _statuses(spark, path)
+    found = matching_files(spark, path)
     return len(found) == 1 and found[0].isFile()
 
 

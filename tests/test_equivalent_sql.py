@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ratingworks.operators import catalog, cleaning, evaluation, ingest, similarity, sketches, splitting, stats, sweeps
-from ratingworks.plans import fit_log, lines, modeling, ratings, reports
+from ratingworks.plans import fit_log, lines, modeling, ratings, reports, serving
 from ratingworks.streaming import jobs as stream_jobs
 from tests.compare import assert_same
 from tests.conftest import duck
@@ -29,6 +29,7 @@ CASES = [
     (lines.catalog_csv_round_trip, lines.CATALOG_CSV_ROUND_TRIP_SQL),
     (lines.write_sweep_metrics, lines.WRITE_SWEEP_METRICS_SQL),
     (modeling.request_coverage, modeling.REQUEST_COVERAGE_SQL),
+    (serving.request_last_rating, serving.REQUEST_LAST_RATING_SQL),
     (reports.catalog_clean, catalog.CATALOG_CLEAN_SQL),
     (reports.title_duplicates, catalog.TITLE_DUPLICATES_SQL),
     (reports.orphan_ratings, catalog.ORPHAN_RATINGS_SQL),
