@@ -4,7 +4,9 @@ A page is read as a sequence of words and tags. Words score positive and tags ne
 and one linear scan finds the contiguous region with the highest sum. The weights are
 learned from labelled pages, those whose author marked the article with ``<article>`` or
 ``<main>``: a word's score depends on how often words under the same element lie in the
-article, and a tag's cost on how often that tag lies outside it.
+article, and a tag's cost on how often that tag lies outside it. Text that is mostly links
+counts as an element of its own, so menus in lists don't speak against lists of sentences.
+Where a page marks its own article, everything in it scores positive.
 
 Elements beside the article (menus, footers, forms, adverts, comments and the like) are left
 out before the scan, so that they are removed from inside the region too. Forms, and elements
@@ -15,6 +17,7 @@ like any other element.
 import html
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -28,7 +31,11 @@ from pyspark.sql import functions as F
 MAX_TRAINING_PAGES = 2_000
 
 #: Elements whose content is never text of the page.
-RAW_ELEMENTS = {"script", "style", "noscript", "template", "svg", "math", "textarea", "title", "iframe", "object", "canvas"}
+RAW_ELEMENTS = {"script", "style", "noscript", "template", "svg", "textarea", "title", "iframe", "object", "canvas"} | {
+    # Formulas are text, but not the source code that some carry along.
+    "annotation",
+    "annotation-xml",
+}
 #: Elements that hold navigation, controls or notes beside the article, and never the article.
 SIDE_ELEMENTS = {"nav", "aside", "footer", "button", "select", "dialog", "menu", "head"}
 #: Elements that start and end a block of text.
@@ -70,8 +77,11 @@ _ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)
 _ARTICLE_STARTS = [re.compile(rf"<{name}(?=[\s/>])", re.I) for name in ("main", "article", "h1")]
 #: Everything but running text: tags, comments, links and raw elements.
 _NOT_RUNNING_TEXT = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(sorted(RAW_ELEMENTS))}|a)(?=[\s>])[^>]*>.*?(?:</\1\s*>|\Z)|<[^>]*>", re.S | re.I
+    rf"<!--.*?(?:-->|\Z)|<({'|'.join(sorted(RAW_ELEMENTS))}|a)(?=[\s>])[^>]*>.*?(?:</\1\s*>|\Z)|<[^<>]*>", re.S | re.I
 )
+_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)(?=[\s/>])")
+_WORD = re.compile(r"\S+")
+_OPEN_COMMENT = re.compile(r"<[!?/a-zA-Z].*", re.S)
 
 
 @dataclass
@@ -92,8 +102,11 @@ class Block:
     in_article: bool
 
 
-def _side_names(name: str, attributes: str) -> set[str]:
-    """The words in an element's class, id and role that mark an aside."""
+def _side_names(name: str, attributes: str, in_article: bool) -> set[str]:
+    """The words in an element's class, id and role that mark an aside.
+
+    Inside an article a name must consist of such words alone: "ad-banner" does, "market-share" doesn't.
+    """
     found: set[str] = set()
     if not attributes or name in MAIN_ELEMENTS or name in VOID_ELEMENTS:
         return found
@@ -105,7 +118,7 @@ def _side_names(name: str, attributes: str) -> set[str]:
             elif name == "section" and match[1].lower() == "id":
                 # The id of a section is often made from its heading, such as "related-work".
                 found.update(SIDE_WORDS & {value})
-            elif parts[0] not in NAME_MODIFIERS:
+            elif parts[0] not in NAME_MODIFIERS and (not in_article or SIDE_WORDS.issuperset(parts)):
                 found.update(SIDE_WORDS.intersection(parts))
     return found
 
@@ -121,25 +134,35 @@ class _Page:
         return next((found.start() for tag in _ARTICLE_STARTS if (found := tag.search(self.page))), -1)
 
     @cached_property
-    def n_words(self) -> int:
-        return self.words(0, len(self.page))
+    def ends(self) -> dict[int, int]:
+        """Where each element ends, by the place of its opening tag; unclosed ones are missing."""
+        found: dict[int, int] = {}
+        unclosed: dict[str, list[int]] = {}
+        for tag in _TAG.finditer(self.page):
+            begun = unclosed.setdefault(tag[2].lower(), [])
+            if not tag[1]:
+                begun.append(tag.start())
+            elif begun:
+                end = self.page.find(">", tag.end())
+                found[begun.pop()] = end + 1 if end >= 0 else len(self.page)
+        return found
 
-    def words(self, start: int, end: int) -> int:
-        return len(_NOT_RUNNING_TEXT.sub(" ", self.page[start:end]).split())
+    @cached_property
+    def word_starts(self) -> list[int]:
+        """The places of all words of running text."""
+        starts, at = [], 0
+        for skipped in [*_NOT_RUNNING_TEXT.finditer(self.page), None]:
+            until = skipped.start() if skipped else len(self.page)
+            starts += [word.start() for word in _WORD.finditer(self.page, at, until)]
+            at = skipped.end() if skipped else until
+        return starts
 
     def has_article(self, start: int, end: int, by_words: bool) -> bool:
         """Whether the article starts in this range or, ``by_words``, most running text lies in it."""
-        return start <= self.article_start < end or (by_words and 2 * self.words(start, end) > self.n_words)
-
-
-def _end_of_element(page: str, name: str, at: int) -> int | None:
-    """Where the element that opened before ``at`` is closed, counting nested ones; None if never."""
-    depth = 1
-    for tag in re.compile(rf"<(/?){re.escape(name)}(?=[\s/>])[^>]*>", re.I).finditer(page, at):
-        depth += -1 if tag[1] else 1
-        if depth == 0:
-            return tag.end()
-    return None
+        if start <= self.article_start < end:
+            return True
+        inside = bisect_left(self.word_starts, end) - bisect_left(self.word_starts, start)
+        return by_words and 2 * inside > len(self.word_starts)
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -147,23 +170,26 @@ def page_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     text: list[str] = []
     tags: list[str] = []
-    element, articles, at = "body", 0, 0
+    element, articles, links, link_words, at = "body", 0, 0, 0, 0
     whole = _Page(page)
+    last_tag = page.rfind(">") + 1
 
     def close_block() -> None:
-        nonlocal tags
-        words = " ".join(html.unescape("".join(text)).split())
+        nonlocal tags, link_words
+        words = html.unescape("".join(text)).split()
         text.clear()
         if words:
-            blocks.append(Block(words, element, tags, articles > 0))
+            blocks.append(Block(" ".join(words), "a" if 2 * link_words > len(words) else element, tags, articles > 0))
             tags = []
+        link_words = 0
 
-    while token := _TOKEN.match(page, at):
+    while token := _TOKEN.match(page, at, last_tag):
         at = token.end()
         name = (token[2] or token[5] or "").lower()
         if not name:
             if not token[0].startswith(("<!", "<?")):
                 text.append(token[0])
+                link_words += len(token[0].split()) if links else 0
             continue
         closing = bool(token[1] or token[4])
         if name in BLOCK_ELEMENTS:
@@ -173,9 +199,9 @@ def page_blocks(page: str) -> list[Block]:
         if not closing and name not in VOID_ELEMENTS:
             attributes = token[3] or token[6] or ""
             always = name in RAW_ELEMENTS or name in SIDE_ELEMENTS or (name == "header" and articles == 0)
-            names = set() if always else _side_names(name, attributes)
+            names = set() if always else _side_names(name, attributes, articles > 0)
             if always or names or name == "form":
-                end = None if attributes.endswith("/") else _end_of_element(page, name, at)
+                end = None if attributes.endswith("/") else whole.ends.get(token.start())
                 if end is None and name in RAW_ELEMENTS and not attributes.endswith("/"):
                     end = len(page)
                 if always or end is None or not whole.has_article(at, end, by_words=names.isdisjoint(NOTE_WORDS)):
@@ -183,24 +209,40 @@ def page_blocks(page: str) -> list[Block]:
                     tags.append(name)
                     continue
         tags.append(name)
+        if name == "a":
+            links = 0 if closing else 1
         if name in ARTICLE_ELEMENTS:
             articles = max(articles + (-1 if closing else 1), 0)
         if name in BLOCK_ELEMENTS:
             element = "body" if closing else name
+    # After the last tag there is only text, but for a comment that is never closed.
+    text.append(_OPEN_COMMENT.sub("", page[max(at, last_tag) :]))
     close_block()
     return blocks
 
 
+def block_scores(blocks: list[Block], weights: Weights) -> list[tuple[float, float]]:
+    """What the tags before each block cost, and what its words add."""
+    scores = []
+    for block in blocks:
+        n_words, weight = len(block.text.split()), weights.words.get(block.element, 1.0)
+        if block.in_article:
+            scores.append((0.0, n_words * max(weight, 1.0)))
+        else:
+            scores.append((sum(weights.tags.get(tag, 0.1) for tag in block.tags), n_words * weight))
+    return scores
+
+
 def main_text(page: str | None, weights: Weights) -> str:
     """The blocks of the best contiguous region, one per line; empty if nothing scores above zero."""
     blocks = page_blocks(page or "")
     best, best_range = 0.0, (0, 0)
     total, start = 0.0, 0
-    for i, block in enumerate(blocks):
-        total -= sum(weights.tags.get(tag, 0.1) for tag in block.tags)
+    for i, (cost, gain) in enumerate(block_scores(blocks, weights)):
+        total -= cost
         if total <= 0:
             total, start = 0.0, i
-        total += len(block.text.split()) * weights.words.get(block.element, 1.0)
+        total += gain
         if total > best:
             best, best_range = total, (start, i + 1)
     return "\n".join(block.text for block in blocks[slice(*best_range)])
@@ -217,7 +259,7 @@ def learn_weights(pages: DataFrame, id_col: str = "page_id", html_col: str = "ht
         for batch in batches:
             for page in batch["html"]:
                 for block in page_blocks(page):
-                    known = block.element if block.element in BLOCK_ELEMENTS else "body"
+                    known = block.element if block.element in BLOCK_ELEMENTS or block.element == "a" else "body"
                     counts["word", known, block.in_article] += len(block.text.split())
                     for tag in block.tags:
                         if tag in BLOCK_ELEMENTS:
