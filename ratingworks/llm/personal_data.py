@@ -9,6 +9,7 @@ The patterns use possessive quantifiers, so long runs of digits or letters cost
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -94,27 +95,70 @@ KINDS = [
 ]
 BASE_KINDS = ["email", "ip", "card", "phone"]
 
-_SPAN = "struct<start:int,end:int,value:string>"
+#: Entries of a running sum that are added up in one go.
+SUMMED_AT_ONCE = 500
+#: Characters per block of a text from which context is cut.
+BLOCK_CHARS = 1_000
+
+
+def _before(lengths: Column) -> Column:
+    """For each entry of an array, the sum of those before it.
+
+    Sums run over stretches of the array first and then over the stretches' totals, since each
+    step of a running sum copies what is there already.
+    """
+
+    def run(values: Column) -> Column:
+        start = F.struct(F.lit(0).alias("total"), F.array().cast("array<int>").alias("sums"))
+
+        def add(so_far: Column, value: Column) -> Column:
+            sums = F.concat(so_far["sums"], F.array(so_far["total"]))
+            return F.struct((so_far["total"] + value).alias("total"), sums.alias("sums"))
+
+        return F.aggregate(values, start, add)
+
+    last = F.greatest(F.floor((F.size(lengths) - 1) / SUMMED_AT_ONCE).cast("int"), F.lit(0))
+    stretches = F.transform(
+        F.sequence(F.lit(0), last), lambda i: run(F.slice(lengths, i * SUMMED_AT_ONCE + 1, F.lit(SUMMED_AT_ONCE)))
+    )
+    return _once(
+        stretches,
+        lambda parts: F.flatten(
+            F.zip_with(
+                parts,
+                run(F.transform(parts, lambda part: part["total"]))["sums"],
+                lambda part, start: F.transform(part["sums"], lambda value: value + start),
+            )
+        ),
+    )
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, even where ``use`` needs it for each entry of an array."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def _located(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as an array of start, end (exclusive) and value."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-
-    def add(found: Column, item: Column) -> Column:
-        begin = found["at"] + F.length(item["piece"])
-        end = begin + F.length(item["match"])
-        span = F.struct(begin.alias("start"), end.alias("end"), item["match"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(found["spans"], F.array(span)).alias("spans"))
-
-    return F.aggregate(
-        F.arrays_zip(pieces.alias("piece"), matches.alias("match")).cast("array<struct<piece:string,match:string>>"),
-        start,
-        add,
-        lambda found: found["spans"],
-    )
+    items = F.arrays_zip(pieces.alias("piece"), matches.alias("match")).cast("array<struct<piece:string,match:string>>")
+
+    def spans(items: Column) -> Column:
+        def span(item: Column, before: Column) -> Column:
+            start = before + F.length(item["piece"])
+            return F.struct(start.alias("start"), (start + F.length(item["match"])).alias("end"), item["match"].alias("value"))
+
+        return F.zip_with(items, _before(F.transform(items, lambda i: F.length(i["piece"]) + F.length(i["match"]))), span)
+
+    return _once(items, spans)
+
+
+def _cut(blocks: Column, start: Column, length: Column) -> Column:
+    """Up to ``CONTEXT_CHARS`` characters of a text that is cut into blocks."""
+    number = F.floor(start / BLOCK_CHARS).cast("int")
+    around = F.concat(F.coalesce(F.get(blocks, number), F.lit("")), F.coalesce(F.get(blocks, number + 1), F.lit("")))
+    return F.substring(around, start % BLOCK_CHARS + 1, length)
 
 
 def _digits(value: Column) -> Column:
@@ -149,15 +193,18 @@ def _confirmed(kind: str, value: Column) -> Column:
 def _scored(text: Column, kind: Kind) -> Column:
     """The confirmed spans of one kind with their scores; spans that need context and lack it are left out."""
 
-    def with_score(span: Column) -> Column:
+    def with_score(span: Column, blocks: Column) -> Column:
         begin = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.substring(text, begin + 1, span["start"] - begin)
-        after = F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
+        before = _cut(blocks, begin, span["start"] - begin)
+        after = _cut(blocks, span["end"], F.lit(CONTEXT_CHARS))
         near = F.concat(before, F.lit("\n"), after).rlike(f"(?i){kind.context}")
         score = F.when(near, F.lit(kind.score + CONTEXT_BONUS)).otherwise(F.lit(kind.score))
         return F.struct(F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"), score.alias("score"))
 
-    spans = F.transform(F.filter(_located(text, kind.pattern), lambda s: _confirmed(kind.name, s["value"])), with_score)
+    confirmed = F.filter(_located(text, kind.pattern), lambda s: _confirmed(kind.name, s["value"]))
+    # Cutting from the whole text would count its characters again for each span.
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+    spans = _once(blocks, lambda blocks: F.transform(confirmed, lambda span: with_score(span, blocks)))
     if not kind.always:
         spans = F.filter(spans, lambda s: s["score"] >= MIN_SCORE)
     empty = F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")

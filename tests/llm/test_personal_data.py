@@ -95,3 +95,13 @@ def test_stored_documents(spark, small_dir):
         base = expected(texts[row["doc_id"]])
         assert [row[f"n_{k}"] for k in PATTERNS] == [sum(b[0] == k for b in base) for k in PATTERNS]
         assert row["spans"].startswith(",".join(f"{k}:{a}:{b}" for k, a, b in base))
+
+
+def test_many_matches_in_one_text(spark):
+    # Invented addresses; a name before every third raises its score.
+    text = "".join(f"{'server ' if i % 3 == 0 else 'x' * 60} 10.{i % 250}.{i // 250 % 250}.7;{' ' * 41}" for i in range(60_000))
+    spans = find_personal_data(spark.createDataFrame([(text,)], "text string")).first()["personal_data"]
+    found = [s for s in spans if s["kind"] == "ip"]
+    assert [(s["start"], s["end"]) for s in found] == [(m.start(), m.end()) for m in re.finditer(r"[0-9]+(?:\.[0-9]+){3}", text)]
+    near = [bool(re.search("server", text[max(s["start"] - 40, 0) : s["start"]] + text[s["end"] : s["end"] + 40])) for s in found]
+    assert [s["score"] > 0.8 for s in found] == near and any(near) and not all(near)
