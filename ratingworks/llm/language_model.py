@@ -14,11 +14,12 @@ import os
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingworks.llm.tables import stored
@@ -35,6 +36,14 @@ END = np.uint64(2)
 #: words after it that follow once, twice, and more often.
 WORD_COLUMNS = ["count", "before", "context", "after_1", "after_2", "after_3"]
 
+#: What the file of a range of words or pairs holds, column after column, in the order of the keys.
+FILE_COLUMNS = {
+    "words": {"keys": np.uint64} | dict.fromkeys(WORD_COLUMNS, np.int64),
+    "pairs": {"keys": np.uint64, "count": np.uint32},
+}
+#: Files that a worker keeps open; the usual limit of a process is 1,024.
+OPEN_FILES = 256
+
 
 @dataclass
 class KneserNeyModel:
@@ -90,18 +99,34 @@ def _pack(ranges: np.ndarray, n_ranges: int, columns: dict[str, np.ndarray]) ->
         yield pa.RecordBatch.from_pydict({"part": [int(part)]} | {n: [c[cut].tobytes()] for n, c in columns.items()})
 
 
+_no_words = pa.schema([("part", pa.int64()), *((c, pa.binary()) for c in ["key", *WORD_COLUMNS])])
+
+
 def _unpack(table: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.concatenate([np.frombuffer(v.as_buffer(), kind) for v in table.column(name)])
 
 
-def _write(folder: str, name: str, **columns: np.ndarray) -> None:
-    """Write arrays so that a repeated or lost task leaves either a whole file or none."""
-    for column, values in columns.items():
-        target = Path(folder, f"{name}.{column}.npy")
-        draft = target.with_name(f"{target.name}.{uuid.uuid4().hex}")
-        with draft.open("wb") as file:
-            np.save(file, values)
-        os.replace(draft, target)
+def _write(folder: str, kind: str, part: int, columns: dict[str, np.ndarray]) -> None:
+    """Write a range's columns as one file, so that a repeated or lost task leaves all of it or nothing."""
+    target = Path(folder, f"{kind}-{part}")
+    draft = target.with_name(f"{target.name}.{uuid.uuid4().hex}")
+    with draft.open("wb") as file:
+        for name, dtype in FILE_COLUMNS[kind].items():
+            file.write(columns[name].astype(dtype, copy=False).tobytes())
+    os.replace(draft, target)
+
+
+def _mapped(folder: str, kind: str, part: int) -> dict[str, np.ndarray]:
+    """A range's columns, mapped into memory. Every range has a file, so a missing one is an error."""
+    path, dtypes = Path(folder, f"{kind}-{part}"), FILE_COLUMNS[kind]
+    rows = path.stat().st_size // sum(np.dtype(d).itemsize for d in dtypes.values())
+    data = np.memmap(path, np.uint8, "r") if rows else np.zeros(0, np.uint8)
+    columns, at = {}, 0
+    for name, dtype in dtypes.items():
+        end = at + rows * np.dtype(dtype).itemsize
+        columns[name] = data[at:end].view(dtype)
+        at = end
+    return columns
 
 
 def _shared_folder(spark) -> str:
@@ -158,7 +183,7 @@ def train_language_model(docs: DataFrame, text_col: str = "text", model_dir: str
         """Write one range of pairs, and pass on what it knows of each word."""
         word, context = (_unpack(table, c, np.uint64) for c in ("word", "context"))
         keys, (count,), first = _summed(mix(mix(context) + word), [_unpack(table, "count", np.uint32)])
-        _write(folder, f"pairs-{table.column('part')[0].as_py()}", keys=keys, count=count)
+        _write(folder, "pairs", table.column("part")[0].as_py(), {"keys": keys, "count": count})
         word, context = word[first], context[first]
         zero, one = np.zeros(len(count), np.uint32), np.ones(len(count), np.uint32)
         classes = [(count == 1).astype(np.uint32), (count == 2).astype(np.uint32), (count > 2).astype(np.uint32)]
@@ -166,24 +191,31 @@ def train_language_model(docs: DataFrame, text_col: str = "text", model_dir: str
         keys, sums, _ = _summed(np.concatenate([word, context]), [s.astype(np.int64) for s in sums])
         times = [int((count == k).sum()) for k in (1, 2, 3, 4)]
         rows = list(_pack(_range_of(keys, ranges), ranges, {"key": keys} | dict(zip(WORD_COLUMNS, sums, strict=True))))
-        out = pa.Table.from_batches(rows)
-        return out.append_column("times", pa.array([times] + [[0] * 4] * (len(rows) - 1), pa.list_(pa.int64())))
+        out = pa.Table.from_batches(rows, None if rows else _no_words)
+        return out.append_column("times", pa.array(([times] + [[0] * 4] * len(rows))[: len(rows)], pa.list_(pa.int64())))
 
     def merge_words(table: pa.Table) -> pa.Table:
         """Write one range of words, and return its totals."""
         keys, sums, _ = _summed(_unpack(table, "key", np.uint64), [_unpack(table, c, np.int64) for c in WORD_COLUMNS])
-        _write(folder, f"words-{table.column('part')[0].as_py()}", keys=keys, **dict(zip(WORD_COLUMNS, sums, strict=True)))
+        _write(folder, "words", table.column("part")[0].as_py(), {"keys": keys} | dict(zip(WORD_COLUMNS, sums, strict=True)))
         count, before = sums[:2]
         pair_times = np.sum(table.column("times").to_pylist(), axis=0)
         totals = [count.sum(), (count > 0).sum(), before.sum(), *pair_times, *((before == k).sum() for k in (1, 2, 3, 4)), (before > 2).sum()]
         return pa.table({"totals": pa.array([[int(t) for t in totals]], pa.list_(pa.int64()))})
 
+    def every_range(columns: list[str], *more: Column) -> DataFrame:
+        """A row without content for each range, so that each gets a file."""
+        nothing = F.lit(b"")
+        return spark.range(ranges).select(F.col("id").alias("part"), *(nothing.alias(c) for c in columns), *more)
+
     word_columns = ", ".join(f"{c} binary" for c in ["key", *WORD_COLUMNS])
     merged = (
         docs.select(F.coalesce(F.col(text_col), F.lit("")))
         .mapInArrow(count_pairs, "part long, word binary, context binary, count binary")
+        .unionByName(every_range(["word", "context", "count"]))
         .groupBy("part")
         .applyInArrow(merge_pairs, f"part long, {word_columns}, times array<long>")
+        .unionByName(every_range(["key", *WORD_COLUMNS], F.array(*[F.lit(0).cast("long")] * 4).alias("times")))
         .groupBy("part")
         .applyInArrow(merge_words, "totals array<long>")
     )
@@ -195,18 +227,11 @@ def train_language_model(docs: DataFrame, text_col: str = "text", model_dir: str
 
 
 class ModelFiles:
-    """The memory-mapped files of a model, opened when first needed."""
+    """The memory-mapped files of a model, opened when needed; the latest ones stay open."""
 
     def __init__(self, model: KneserNeyModel):
         self.model = model
-        self._open: dict[tuple[str, int, str], np.ndarray | None] = {}
-
-    def _file(self, kind: str, part: int, column: str) -> np.ndarray | None:
-        name = (kind, part, column)
-        if name not in self._open:
-            path = Path(self.model.folder, f"{kind}-{part}.{column}.npy")
-            self._open[name] = np.load(path, mmap_mode="r") if path.exists() else None
-        return self._open[name]
+        self._file = lru_cache(OPEN_FILES)(partial(_mapped, model.folder))
 
     def look_up(self, kind: str, keys: np.ndarray, columns: list[str]) -> list[np.ndarray]:
         """The columns' values for each key; 0 where the model does not have it."""
@@ -214,14 +239,15 @@ class ModelFiles:
         edges = np.searchsorted(_range_of(wanted, self.model.ranges), np.arange(self.model.ranges + 1))
         found = [np.zeros(len(wanted), np.int64) for _ in columns]
         for part in np.flatnonzero(np.diff(edges)).tolist():
-            held = self._file(kind, part, "keys")
-            if held is None or not len(held):
+            file = self._file(kind, part)
+            held = file["keys"]
+            if not len(held):
                 continue
             asked = wanted[edges[part] : edges[part + 1]]
             at = np.minimum(np.searchsorted(held, asked), len(held) - 1)
             hit = np.flatnonzero(held[at] == asked)
             for values, column in zip(found, columns, strict=True):
-                values[edges[part] + hit] = self._file(kind, part, column)[at[hit]]
+                values[edges[part] + hit] = file[column][at[hit]]
         return [values[back] for values in found]
 
     def probabilities(self, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
