@@ -16,15 +16,15 @@ group of thousands of copies thus costs about as many comparisons as it has memb
 that cannot be similar are never made. Each set keeps the parity of the number of shingles
 in each of 1,024 cells; every cell whose parity differs between two sets stands for at least
 one shingle that only one of them has, so this test loses no link. It is sharp for sets of
-up to about a thousand shingles. Two bits of every bin are compared as well, which helps with
-longer sets and misses about one in a million of the pairs at the limit.
+up to about a thousand shingles. A large group that stays unconnected is cut into chunks, and
+each pair of chunks is compared on its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from operator import add
+from operator import add, and_
 
 import numpy as np
 import pyarrow as pa
@@ -40,14 +40,11 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BINS = 128
 BAND_BINS = 4
-#: Bits in which the signatures of two sets may differ. Similar sets differ in 32 of the 256
-#: bits on average; one pair in a million at the limit differs in more than this.
-MAX_DIFFERENT_BITS = 66
-
+#: Unconnected members of a bucket that are compared in one go, on average.
+CHUNK_MEMBERS = 500
 #: Cells whose parity is kept; a power of two.
 CELLS = 1024
 
-SIGNATURE = [f"s{i}" for i in range(2 * BINS // 64)]
 PARITY = [f"p{i}" for i in range(CELLS // 64)]
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _BIN_SHIFT = np.uint64(64 - BINS.bit_length() + 1)
@@ -82,12 +79,6 @@ def band_keys(table: np.ndarray) -> np.ndarray:
     return keys
 
 
-def signatures(table: np.ndarray) -> np.ndarray:
-    """Two bits of every bin, packed into four 64-bit numbers per set."""
-    bits = np.stack([mix(table) >> np.uint64(shift) & np.uint64(1) for shift in (0, 1)], axis=2)
-    return np.packbits(bits.astype(np.uint8).reshape(len(table), -1), axis=1).view(np.uint64)
-
-
 def parities(sets: list[np.ndarray]) -> np.ndarray:
     """Whether each cell holds an odd number of elements, packed into 64-bit numbers per set."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -96,27 +87,40 @@ def parities(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits((counts & 1).astype(np.uint8).reshape(len(sets), CELLS), axis=1).view(np.uint64)
 
 
-def _different_bits(one: str, other: str, columns: list[str]) -> Column:
-    return reduce(add, [F.bit_count(F.col(f"{one}.{c}").bitwiseXOR(F.col(f"{other}.{c}"))) for c in columns])
-
-
 def _alike(one: str, other: str) -> Column:
-    """Whether the signatures of two aliased tables allow their sets to be similar."""
+    """Whether sizes and parities of two aliased tables allow their sets to be similar."""
     sizes = [F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles")]
-    return (
-        (F.least(*sizes) * 100 >= F.greatest(*sizes) * MIN_PERCENT)
-        & (_different_bits(one, other, PARITY) * (100 + MIN_PERCENT) <= (sizes[0] + sizes[1]) * (100 - MIN_PERCENT))
-        & (_different_bits(one, other, SIGNATURE) <= MAX_DIFFERENT_BITS)
+    different = reduce(add, [F.bit_count(F.col(f"{one}.{c}").bitwiseXOR(F.col(f"{other}.{c}"))) for c in PARITY])
+    return (F.least(*sizes) * 100 >= F.greatest(*sizes) * MIN_PERCENT) & (
+        different * (100 + MIN_PERCENT) <= (sizes[0] + sizes[1]) * (100 - MIN_PERCENT)
     )
 
 
+def _unconnected_pairs(members: DataFrame, chunk_members: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of each bucket's members in different components that may be similar.
+
+    Members are dealt into chunks by hash. Chunk ``low`` meets chunk ``high`` under a key of
+    their own, so each pair meets once and no key holds more than two chunks.
+    """
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / chunk_members).cast("int").alias("chunks"))
+    dealt = members.join(sizes, "bucket").withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"))
+    one = dealt.withColumn("low", F.col("chunk")).withColumn("high", F.explode(F.sequence("chunk", F.col("chunks") - 1)))
+    other = dealt.withColumn("high", F.col("chunk")).withColumn("low", F.explode(F.sequence(F.lit(0), F.col("chunk"))))
+    one, other = one.alias("one"), other.alias("other")
+    same_key = reduce(and_, [F.col(f"one.{c}") == F.col(f"other.{c}") for c in ("bucket", "low", "high")])
+    components = [F.col("one.component"), F.col("other.component")]
+    apart = F.when(F.col("one.low") == F.col("one.high"), components[0] < components[1]).otherwise(components[0] != components[1])
+    pairs = one.join(other, same_key & apart & _alike("one", "other"))
+    return pairs.select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b")).distinct()
+
+
 def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch.column("text")):
             sets = shingle_sets(block, SHINGLE_WORDS)
             table = sketch(sets)
             keys = band_keys(table).view(np.int64)
-            bits = np.hstack([signatures(table), parities(sets)]).view(np.int64)
+            bits = parities(sets).view(np.int64)
             rows = batch.slice(block.first, len(sets))
             totals = [[int(mix(s + np.uint64(salt)).sum(dtype=np.uint64)) for s in sets] for salt in (1, 2)]
             yield pa.RecordBatch.from_arrays(
@@ -130,7 +134,7 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     ),
                     *[pa.array(column) for column in bits.T],
                 ],
-                ["row_id", "doc_id", "n_shingles", "set_a", "set_b", "bands", *SIGNATURE, *PARITY],
+                ["row_id", "doc_id", "n_shingles", "set_a", "set_b", "bands", *PARITY],
             )
 
 
@@ -160,13 +164,16 @@ def _linked(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return stored(joined.select("a", "b", "text_a", "text_b").mapInArrow(_similar_rows, "a long, b long"), "near-links")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", chunk_members: int = CHUNK_MEMBERS
+) -> DataFrame:
     """Group the rows of a stored table by chains of similar documents.
 
     Returns one row per input row: ``row_id`` (see ``with_row_id``), ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest id in the group) and ``keep_row`` (the row number of the
     document that stays). A text of fewer than five words, but not none, is one shingle.
     Null texts and texts without words are linked with nothing. Null ids come last.
+    ``chunk_members`` changes how the work is dealt out, never the result.
     """
     rows = with_row_id(docs).select(F.col(ROW_ID).alias("row_id"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -174,19 +181,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         rows.mapInArrow(
             _sketch_rows,
             f"row_id long, doc_id {id_type}, n_shingles long, set_a long, set_b long, bands array<long>, "
-            + ", ".join(f"{c} long" for c in SIGNATURE + PARITY),
+            + ", ".join(f"{c} long" for c in PARITY),
         ),
         "near-sketches",
     )
     sets = stored(
         sketched.where("n_shingles > 0")
         .groupBy("set_a", "set_b")
-        .agg(F.min(F.struct("row_id", "n_shingles", "bands", *SIGNATURE, *PARITY)).alias("first"))
+        .agg(F.min(F.struct("row_id", "n_shingles", "bands", *PARITY)).alias("first"))
         .select("set_a", "set_b", F.col("first.row_id").alias("node"), "first.*")
         .drop("row_id"),
         "near-sets",
     )
-    sketches = sets.select("node", "n_shingles", *SIGNATURE, *PARITY)
+    sketches = sets.select("node", "n_shingles", *PARITY)
     buckets = sets.select("node", F.explode("bands").alias("bucket"))
     pivots = (
         buckets.groupBy("bucket")
@@ -209,18 +216,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = members.join(connected_components(links), "node", "left").select("bucket", "node", component)
     apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_members = stored(placed.join(apart.select("bucket"), "bucket").join(sketches, "node"), "near-open")
-    one, other = open_members.alias("one"), open_members.alias("other")
-    met = (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.component") < F.col("other.component"))
-    rest = (
-        one.join(other, met & _alike("one", "other"))
-        .select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b"))
-        .distinct()
-        .join(tested, ["a", "b"], "left_anti")
-    )
+    rest = _unconnected_pairs(open_members, chunk_members).join(tested, ["a", "b"], "left_anti")
     groups = connected_components(links.unionByName(_linked(rest, rows)))
 
     nodes = sets.select("set_a", "set_b", "node").join(groups, "node", "left").select("set_a", "set_b", component)
-    placed_rows = sketched.drop("bands", *SIGNATURE, *PARITY).join(nodes, ["set_a", "set_b"], "left")
+    placed_rows = sketched.drop("bands", *PARITY).join(nodes, ["set_a", "set_b"], "left")
     best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("best")
     kept = (
         placed_rows.where("component is not null")

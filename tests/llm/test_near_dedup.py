@@ -82,3 +82,20 @@ def test_parities_never_differ_more_than_the_sets():
 def test_stored_documents(spark, small_dir):
     rows = [(r["doc_id"], r["text"]) for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()]
     assert found(near_duplicate_groups(spark, small_dir)) == expected(rows)
+
+
+def test_a_bucket_of_texts_that_are_not_quite_similar(spark):
+    """Made-up texts that share most of their words and meet in many buckets; some are similar."""
+    rng = np.random.default_rng(5)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for i in range(250):
+        words = list(base)
+        for at in rng.choice(24, 3 + i % 3, replace=False):
+            words[int(at) * 5] = f"x{i}.{at}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = expected(rows)
+    assert len({c for _, _, c in want}) > 50
+    for chunk in (7, 500):
+        assert found(near_duplicates(docs, chunk_members=chunk)) == want
