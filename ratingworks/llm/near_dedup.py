@@ -16,7 +16,8 @@ group of thousands of copies thus costs about as many comparisons as it has memb
 that cannot be similar are never made. Each set keeps the parity of the number of shingles
 in each of 1,024 cells; every cell whose parity differs between two sets stands for at least
 one shingle that only one of them has, so this test loses no link. It is sharp for sets of
-up to about a thousand shingles. A large group that stays unconnected is cut into chunks, and
+up to about a thousand shingles. For longer ones two bits of every bin are compared as well,
+with a limit that next to no similar pair exceeds. A large group that stays unconnected is cut into chunks, and
 each pair of chunks is compared on its own.
 """
 
@@ -40,11 +41,15 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BINS = 128
 BAND_BINS = 4
+#: Bits in which the signatures of two sets may differ. Similar sets differ in 32 of the 256
+#: bits on average; at the limit, about one pair in a billion differs in more than this.
+MAX_DIFFERENT_BITS = 75
 #: Unconnected members of a bucket that are compared in one go, on average.
 CHUNK_MEMBERS = 500
 #: Cells whose parity is kept; a power of two.
 CELLS = 1024
 
+SIGNATURE = [f"s{i}" for i in range(2 * BINS // 64)]
 PARITY = [f"p{i}" for i in range(CELLS // 64)]
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _BIN_SHIFT = np.uint64(64 - BINS.bit_length() + 1)
@@ -79,6 +84,12 @@ def band_keys(table: np.ndarray) -> np.ndarray:
     return keys
 
 
+def signatures(table: np.ndarray) -> np.ndarray:
+    """Two bits of every bin, packed into four 64-bit numbers per set."""
+    bits = np.stack([mix(table) >> np.uint64(shift) & np.uint64(1) for shift in (0, 1)], axis=2)
+    return np.packbits(bits.astype(np.uint8).reshape(len(table), -1), axis=1).view(np.uint64)
+
+
 def parities(sets: list[np.ndarray]) -> np.ndarray:
     """Whether each cell holds an odd number of elements, packed into 64-bit numbers per set."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -87,12 +98,17 @@ def parities(sets: list[np.ndarray]) -> np.ndarray:
     return np.packbits((counts & 1).astype(np.uint8).reshape(len(sets), CELLS), axis=1).view(np.uint64)
 
 
+def _different_bits(one: str, other: str, columns: list[str]) -> Column:
+    return reduce(add, [F.bit_count(F.col(f"{one}.{c}").bitwiseXOR(F.col(f"{other}.{c}"))) for c in columns])
+
+
 def _alike(one: str, other: str) -> Column:
-    """Whether sizes and parities of two aliased tables allow their sets to be similar."""
+    """Whether sizes, parities and signatures of two aliased tables allow their sets to be similar."""
     sizes = [F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles")]
-    different = reduce(add, [F.bit_count(F.col(f"{one}.{c}").bitwiseXOR(F.col(f"{other}.{c}"))) for c in PARITY])
-    return (F.least(*sizes) * 100 >= F.greatest(*sizes) * MIN_PERCENT) & (
-        different * (100 + MIN_PERCENT) <= (sizes[0] + sizes[1]) * (100 - MIN_PERCENT)
+    return (
+        (F.least(*sizes) * 100 >= F.greatest(*sizes) * MIN_PERCENT)
+        & (_different_bits(one, other, PARITY) * (100 + MIN_PERCENT) <= (sizes[0] + sizes[1]) * (100 - MIN_PERCENT))
+        & (_different_bits(one, other, SIGNATURE) <= MAX_DIFFERENT_BITS)
     )
 
 
@@ -120,7 +136,7 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = shingle_sets(block, SHINGLE_WORDS)
             table = sketch(sets)
             keys = band_keys(table).view(np.int64)
-            bits = parities(sets).view(np.int64)
+            bits = np.hstack([signatures(table), parities(sets)]).view(np.int64)
             rows = batch.slice(block.first, len(sets))
             totals = [[int(mix(s + np.uint64(salt)).sum(dtype=np.uint64)) for s in sets] for salt in (1, 2)]
             yield pa.RecordBatch.from_arrays(
@@ -134,7 +150,7 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     ),
                     *[pa.array(column) for column in bits.T],
                 ],
-                ["row_id", "doc_id", "n_shingles", "set_a", "set_b", "bands", *PARITY],
+                ["row_id", "doc_id", "n_shingles", "set_a", "set_b", "bands", *SIGNATURE, *PARITY],
             )
 
 
@@ -181,19 +197,19 @@ def near_duplicates(
         rows.mapInArrow(
             _sketch_rows,
             f"row_id long, doc_id {id_type}, n_shingles long, set_a long, set_b long, bands array<long>, "
-            + ", ".join(f"{c} long" for c in PARITY),
+            + ", ".join(f"{c} long" for c in SIGNATURE + PARITY),
         ),
         "near-sketches",
     )
     sets = stored(
         sketched.where("n_shingles > 0")
         .groupBy("set_a", "set_b")
-        .agg(F.min(F.struct("row_id", "n_shingles", "bands", *PARITY)).alias("first"))
+        .agg(F.min(F.struct("row_id", "n_shingles", "bands", *SIGNATURE, *PARITY)).alias("first"))
         .select("set_a", "set_b", F.col("first.row_id").alias("node"), "first.*")
         .drop("row_id"),
         "near-sets",
     )
-    sketches = sets.select("node", "n_shingles", *PARITY)
+    sketches = sets.select("node", "n_shingles", *SIGNATURE, *PARITY)
     buckets = sets.select("node", F.explode("bands").alias("bucket"))
     pivots = (
         buckets.groupBy("bucket")
@@ -220,7 +236,7 @@ def near_duplicates(
     groups = connected_components(links.unionByName(_linked(rest, rows)))
 
     nodes = sets.select("set_a", "set_b", "node").join(groups, "node", "left").select("set_a", "set_b", component)
-    placed_rows = sketched.drop("bands", *PARITY).join(nodes, ["set_a", "set_b"], "left")
+    placed_rows = sketched.drop("bands", *SIGNATURE, *PARITY).join(nodes, ["set_a", "set_b"], "left")
     best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("best")
     kept = (
         placed_rows.where("component is not null")
