@@ -11,9 +11,10 @@ limit of 0.75 meets in none of the 32 bands with a chance of 5 in a million. Can
 then compared on their full sets.
 
 Equal sets are merged first. Inside a band's group the members are compared with one of
-them; after that only members that are not yet connected are compared with each other. A
-group of thousands of copies thus costs about as many comparisons as it has members. Pairs
-that cannot be similar are never made. Each set keeps the parity of the number of shingles
+them, and those it left apart with a few more, drawn by hash. After that only members that
+are not yet connected are compared with each other. A group of thousands of copies thus
+costs about as many comparisons as it has members. Pairs that cannot be similar are never
+made. Each set keeps the parity of the number of shingles
 in each of 1,024 cells; every cell whose parity differs between two sets stands for at least
 one shingle that only one of them has, so this test loses no link. It is sharp for sets of
 up to about a thousand shingles. For longer ones two bits of every bin are compared as well,
@@ -44,6 +45,8 @@ BAND_BINS = 4
 #: Bits in which the signatures of two sets may differ. Similar sets differ in 32 of the 256
 #: bits on average; at the limit, about one pair in a billion differs in more than this.
 MAX_DIFFERENT_BITS = 75
+#: Members of a bucket that the unconnected ones are compared with before all of them meet.
+PIVOTS = 8
 #: Unconnected members of a bucket that are compared in one go, on average.
 CHUNK_MEMBERS = 500
 #: Cells whose parity is kept; a power of two.
@@ -112,6 +115,24 @@ def _alike(one: str, other: str) -> Column:
     )
 
 
+def _open_members(members: DataFrame, links: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Members of buckets that ``links`` leave in several components, with component and sketch."""
+    component = F.coalesce("component", "node").alias("component")
+    placed = members.join(connected_components(links), "node", "left").select("bucket", "node", component)
+    apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return stored(placed.join(apart.select("bucket"), "bucket").join(sketches, "node"), "near-open")
+
+
+def _pivot_pairs(members: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of a bucket's members and its pivots in other components that may be similar."""
+    drawn = [F.min_by("node", F.xxhash64("node", F.lit(turn))) for turn in range(PIVOTS)]
+    pivots = members.groupBy("bucket").agg(F.array_distinct(F.array(*drawn)).alias("drawn"))
+    chosen = members.join(pivots.select("bucket", F.explode("drawn").alias("node")), ["bucket", "node"])
+    apart = (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.component") != F.col("other.component"))
+    pairs = members.alias("one").join(chosen.alias("other"), apart & _alike("one", "other"))
+    return pairs.select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b")).distinct()
+
+
 def _unconnected_pairs(members: DataFrame, chunk_members: int) -> DataFrame:
     """Pairs ``a``, ``b`` of each bucket's members in different components that may be similar.
 
@@ -227,14 +248,14 @@ def near_duplicates(
     )
     links = _linked(likely.select("a", "b"), rows)
 
-    # Members that the comparison with the pivot left apart meet each other.
-    component = F.coalesce("component", "node").alias("component")
-    placed = members.join(connected_components(links), "node", "left").select("bucket", "node", component)
-    apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = stored(placed.join(apart.select("bucket"), "bucket").join(sketches, "node"), "near-open")
-    rest = _unconnected_pairs(open_members, chunk_members).join(tested, ["a", "b"], "left_anti")
+    # Members that the comparison with the pivot left apart meet more pivots, then each other.
+    second = stored(_pivot_pairs(_open_members(members, links, sketches)).join(tested, ["a", "b"], "left_anti"), "near-second")
+    links = links.unionByName(_linked(second, rows))
+    rest = _unconnected_pairs(_open_members(members, links, sketches), chunk_members)
+    rest = rest.join(tested.unionByName(second), ["a", "b"], "left_anti")
     groups = connected_components(links.unionByName(_linked(rest, rows)))
 
+    component = F.coalesce("component", "node").alias("component")
     nodes = sets.select("set_a", "set_b", "node").join(groups, "node", "left").select("set_a", "set_b", component)
     placed_rows = sketched.drop("bands", *SIGNATURE, *PARITY).join(nodes, ["set_a", "set_b"], "left")
     best = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("best")
