@@ -54,12 +54,12 @@ def item_windows(text: str | None, width: int = WINDOW_WORDS) -> set[str]:
     return {f" {b' '.join(words[i : i + width]).decode('latin-1')} " for i in starts}
 
 
-def build_automaton(items: list[tuple[str, str | None]], width: int) -> ahocorasick.Automaton | None:
+def build_automaton(items: list[tuple[str | None, str | None]], width: int) -> ahocorasick.Automaton | None:
     """The automaton over all items' windows; None when no item has words."""
     owners: dict[str, set[str]] = {}
     for item_id, text in items:
         for window in item_windows(text, width):
-            owners.setdefault(window, set()).add(item_id)
+            owners.setdefault(window, set()).update([] if item_id is None else [item_id])
     if not owners:
         return None
     automaton = ahocorasick.Automaton()
@@ -144,19 +144,17 @@ def with_benchmark_hits(
     It holds ``n_words``, ``n_hit`` (words inside any occurrence of a window), ``items``
     (ids of items with occurring windows, sorted as strings), ``spans`` (hit passages as
     character offsets of the original text, end exclusive) and ``runs`` (the same as word
-    numbers). Null and blank texts have no words. Items without an id or words match
-    nothing. A column already called ``benchmark_hits`` is replaced.
+    numbers). Null and blank texts have no words. Items without words match nothing. Passages
+    of items without an id are hit, but name no item. A column already called ``benchmark_hits`` is replaced.
     """
     spark = docs.sparkSession
-    items = benchmark.where(F.col(item_col).isNotNull()).select(
-        F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("item_text")
-    )
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("item_text"))
     size = items.agg(F.sum(F.length("item_text"))).first()[0] or 0
     parts = size // automaton_chars + 1
     no_runs = F.lit(None).cast("array<struct<first:int,last:int>>")
     found = docs.withColumn("benchmark_hits", F.lit(None).cast(HITS_TYPE))
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part).collect()
+        rows = items.where(F.pmod(F.xxhash64("item", "item_text"), F.lit(parts)) == part).collect()
         scan = _scanner(spark.sparkContext.broadcast([tuple(r) for r in rows]), window_words)
         if part == 0:
             found = found.withColumn("benchmark_hits", scan(F.col(text_col), no_runs))

@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from ratingworks.llm.decontamination import drop_contaminated, with_benchmark_hits
 from ratingworks.llm.queries import benchmark_contamination
 
@@ -28,7 +30,7 @@ def expected(text, items, width=10):
             if ids:
                 found |= ids
                 hit.update(range(i, i + size))
-    return len(mine), len(hit), sorted(found)
+    return len(mine), len(hit), sorted(found - {None})
 
 
 ITEMS = [
@@ -46,6 +48,7 @@ TEXTS = [
     "grün the quick brown fox jumps over the lazy dog while",
     None,
     "",
+    "There is no item here, short one.",
 ]
 
 
@@ -56,18 +59,17 @@ def made_up(spark):
 
 def test_small_rows_in_one_and_in_many_parts(spark):
     docs, benchmark = made_up(spark)
-    known = [i for i in ITEMS if i[0]]
     for chars in (1_000_000, 20):
         for row in with_benchmark_hits(docs, benchmark, automaton_chars=chars).collect():
             hits = row["benchmark_hits"]
-            assert (hits["n_words"], hits["n_hit"], hits["items"]) == expected(row["text"], known)
+            assert (hits["n_words"], hits["n_hit"], hits["items"]) == expected(row["text"], ITEMS)
             covered = [w for s in hits["spans"] for w in words(row["text"][s["start"] : s["end"]])]
             assert len(covered) == hits["n_hit"]
 
 
 def test_odd_rows_and_empty_tables(spark):
     docs, benchmark = made_up(spark)
-    odd = with_benchmark_hits(odd_documents(spark), benchmark)
+    odd = with_benchmark_hits(odd_documents(spark).withColumn("benchmark_hits", F.lit("replaced")), benchmark)
     assert all(r["benchmark_hits"]["n_words"] == len(words(r["text"])) for r in odd.collect())
     assert with_benchmark_hits(no_documents(spark), benchmark).count() == 0
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
