@@ -11,8 +11,8 @@ Sinks are idempotent:
 - keyed tables that change over time (current ratings, hourly counts) are
   written by ``foreachBatch`` as a change log, one folder per batch id. A batch
   that replays after a failure rewrites only its own folder, which the job
-  itself created. The current table is the latest row per key across the log,
-  see :func:`latest_per_key`.
+  itself created. The current table is the latest row per key. It is merged
+  every few batches, so reading it never goes through the whole log.
 
 State lives in Spark's state store, partitioned by key across executors and
 checkpointed with each batch. Use the RocksDB provider for large state.
@@ -25,15 +25,19 @@ from collections.abc import Sequence
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratingworks.functions.columns import currency, is_valid_rating, rating_reason, utc_date, utc_hour_start
 from ratingworks.operators.cleaning import CLEAN_RATINGS_SQL, DISTINCT_RATINGS_SQL, VALID_RATINGS_SQL
 from ratingworks.operators.factorization import score_pairs
-from ratingworks.session import has_files, is_file
+from ratingworks.session import has_files, is_file, matching_files
 from ratingworks.sources.tables import RATINGS_SCHEMA, SCORE_REQUESTS_SCHEMA
 
 RATING_COLUMNS = [f.name for f in RATINGS_SCHEMA.fields]
 
+#: Batches of changed rows after which a keyed table is merged.
+MERGE_EVERY = 20
+
 
 def read_stream(
     spark: SparkSession, source_dir: str, schema=RATINGS_SCHEMA, max_files_per_trigger: int | None = None
@@ -58,32 +62,57 @@ def _await(query) -> None:
         raise err
 
 
-def _run_changelog(df: DataFrame, out_dir: str, mode: str = "update") -> None:
-    """Run ``df`` to the end of its input, writing each batch to ``out_dir/log``."""
-    log = f"{out_dir}/log"
+def _finished(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """Numbers of the finished writes ``{folder}/{name}=<number>``."""
+    done = matching_files(spark, f"{folder}/{name}=*/_SUCCESS")
+    return [int(f.getPath().getParent().getName().partition("=")[2]) for f in done]
+
+
+def _latest_per_key(
+    spark: SparkSession, out_dir: str, keys: Sequence[str], schema: StructType, until: int | None = None
+) -> DataFrame:
+    """The table after batch ``until`` (default: the last one): for each key, its latest row.
+
+    Reads the newest merged table that is no later, and only the batches after it.
+    """
+    merged = [n for n in _finished(spark, f"{out_dir}/merged", "until") if until is None or n < until]
+    start = max(merged, default=-1)
+    batches = [n for n in _finished(spark, f"{out_dir}/log", "batch_id") if n > start and (until is None or n <= until)]
+    rows = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(start))
+    if merged:
+        rows = spark.read.schema(schema).parquet(f"{out_dir}/merged/until={start}").withColumn("batch_id", F.lit(start))
+    if batches:
+        log = spark.read.schema(schema).option("basePath", f"{out_dir}/log")
+        rows = rows.unionByName(log.parquet(*[f"{out_dir}/log/batch_id={n}" for n in batches]))
+    values = F.struct(*[c for c in schema.names if c not in keys])
+    return rows.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("_v")).select(*keys, "_v.*")
+
+
+def _keyed_table(df: DataFrame, out_dir: str, keys: Sequence[str], merge_every: int = MERGE_EVERY) -> DataFrame:
+    """Run ``df`` to the end of its input and return the latest row of each key.
+
+    Each batch's changed rows go to ``out_dir/log``. After every ``merge_every`` batches the
+    table is written as a whole to ``out_dir/merged``, so reading it never goes through more
+    batches than that. A replayed batch writes the same rows again, and a merged table that
+    was stopped half-way isn't read until its batch has replayed.
+    """
+    spark = df.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out_dir}/log/batch_id={batch_id}")
+        if (batch_id + 1) % merge_every == 0 and batch_id not in _finished(spark, f"{out_dir}/merged", "until"):
+            table = _latest_per_key(spark, out_dir, keys, df.schema, until=batch_id)
+            table.write.mode("overwrite").parquet(f"{out_dir}/merged/until={batch_id}")
 
     query = (
-        df.writeStream.outputMode(mode)
+        df.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     _await(query)
-
-
-def latest_per_key(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str], schema: str) -> DataFrame:
-    """Current table of a change log: for each key, its row from the latest batch."""
-    if not has_files(spark, f"{out_dir}/log/*/part-*"):
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(f"{out_dir}/log")
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(v).alias(v) for v in values]), F.col("batch_id")).alias("_v")
-    )
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return _latest_per_key(spark, out_dir, keys, df.schema)
 
 
 def _dedupe_key(df: DataFrame) -> DataFrame:
@@ -148,7 +177,11 @@ def stream_ingest_ratings(spark: SparkSession, source_dir: str, out_dir: str, ma
 
 
 def stream_current_ratings_upsert(
-    spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    max_files_per_trigger: int | None = None,
+    merge_every: int = MERGE_EVERY,
 ) -> DataFrame:
     """Current rating per (user, movie): a newer valid row replaces the stored one;
     an older late row or an invalid row changes nothing."""
@@ -156,12 +189,7 @@ def stream_current_ratings_upsert(
     current = valid.groupBy("user_id", "movie_id").agg(F.max(currency()).alias("cur")).select(
         "user_id", "movie_id", F.col("cur.rating").alias("rating"), F.col("cur.rated_at").alias("rated_at")
     )
-    _run_changelog(current, out_dir)
-    table = latest_per_key(
-        spark, out_dir, ["user_id", "movie_id"], ["rating", "rated_at"],
-        "user_id bigint, movie_id bigint, rating double, rated_at timestamp",
-    )
-    return table.select(
+    return _keyed_table(current, out_dir, ["user_id", "movie_id"], merge_every).select(
         F.col("user_id").cast("int"), F.col("movie_id").cast("int"), "rating", "rated_at"
     )
 
@@ -181,11 +209,7 @@ def stream_hourly_rating_counts(
         .groupBy(utc_hour_start("rated_at").alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating"))
     )
-    _run_changelog(counts, out_dir)
-    return latest_per_key(
-        spark, out_dir, ["hour_start"], ["n_ratings", "sum_rating"],
-        "hour_start timestamp, n_ratings bigint, sum_rating double",
-    )
+    return _keyed_table(counts, out_dir, ["hour_start"])
 
 
 def stream_windowed_counts_watermark(
@@ -231,11 +255,7 @@ def stream_late_arrivals(
         F.count(F.when(F.col("rated_at").isNull(), F.lit(1))).alias("n_no_time"),
         F.floor(F.max(delay_us) / F.lit(1_000_000)).cast("bigint").alias("max_delay_seconds"),
     )
-    _run_changelog(per_day, out_dir)
-    return latest_per_key(
-        spark, out_dir, ["load_date"], ["n_rows", "n_late", "n_no_time", "max_delay_seconds"],
-        "load_date date, n_rows bigint, n_late bigint, n_no_time bigint, max_delay_seconds bigint",
-    )
+    return _keyed_table(per_day, out_dir, ["load_date"])
 
 
 # ---------------------------------------------------------------------------

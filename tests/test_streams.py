@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -59,6 +60,46 @@ def test_upsert_equals_clean_ratings(spark, landing):
     assert _same(table, clean_ratings(raw))
 
 
+def test_merged_tables_change_nothing_and_spare_old_batches(spark, landing):
+    raw, folder = landing
+    out = tempfile.mkdtemp(prefix="stream-")
+    table = jobs.stream_current_ratings_upsert(spark, folder, out, max_files_per_trigger=1, merge_every=2)
+    assert _same(table, clean_ratings(raw))
+    read = {f.rsplit("/", 2)[1] for f in table.inputFiles()}
+    assert read == {"until=1", "batch_id=2"}
+
+
+def test_an_unfinished_merged_table_is_not_read(spark, landing):
+    raw, folder = landing
+    out = tempfile.mkdtemp(prefix="stream-")
+    jobs.stream_current_ratings_upsert(spark, folder, out, max_files_per_trigger=1, merge_every=2)
+    os.remove(f"{out}/merged/until=1/_SUCCESS")
+    again = jobs.stream_current_ratings_upsert(spark, folder, out, max_files_per_trigger=1, merge_every=2)
+    assert not any("until=" in f for f in again.inputFiles())
+    assert _same(again, clean_ratings(raw))
+
+
+def test_rows_behind_the_watermark_are_discarded(spark):
+    folder = tempfile.mkdtemp(prefix="landing-") + "/ratings"
+    arrivals = [
+        ["2020-01-10 10:05:00", "2020-01-10 10:40:00"],
+        ["2020-01-10 11:00:00"],
+        ["2020-01-01 08:00:00", "2020-01-09 23:00:00"],
+        ["2020-02-01 00:00:00"],
+    ]
+    for times in arrivals:
+        rows = spark.createDataFrame([(1, 2, 4.0, t) for t in times], "user_id bigint, movie_id bigint, rating double, t string")
+        at = F.to_timestamp("t")
+        rows.select("user_id", "movie_id", "rating", at.alias("rated_at"), at.alias("loaded_at")).coalesce(1).write.mode(
+            "append"
+        ).parquet(folder)
+    out = tempfile.mkdtemp(prefix="stream-")
+    hours = jobs.stream_windowed_counts_watermark(spark, folder, out, max_files_per_trigger=1)
+    got = {(str(r.hour), r.n_ratings) for r in hours.select(F.col("hour_start").cast("string").alias("hour"), "n_ratings").collect()}
+    # The third file's first row is over a day behind the first file; its second row is not.
+    assert got == {("2020-01-10 10:00:00", 2), ("2020-01-10 11:00:00", 1), ("2020-01-09 23:00:00", 1)}
+
+
 def test_running_stats_equal_batch_stats_after_restart(spark, odd_dir):
     raw = read_table(spark, odd_dir, "ratings")
     folder = tempfile.mkdtemp(prefix="landing-") + "/ratings"
