@@ -62,12 +62,18 @@ def _await(query) -> None:
         raise err
 
 
-def _finished(spark: SparkSession, folder: str, name: str) -> list[int]:
-    """Numbers of the finished writes ``{folder}/{name}=<number>``."""
-    done = matching_files(spark, f"{folder}/{name}=*/_SUCCESS")
+def _merged_tables(spark: SparkSession, out_dir: str) -> list[int]:
+    """Batches after which the table was merged; writes that were stopped don't count."""
+    done = matching_files(spark, f"{out_dir}/merged/until=*/_SUCCESS")
     return [int(f.getPath().getParent().getName().partition("=")[2]) for f in done]
 
 
+def _logged_batches(spark: SparkSession, out_dir: str) -> list[int]:
+    """Batches in the change log. A stopped one replays before anything reads the log."""
+    folders = matching_files(spark, f"{out_dir}/log/batch_id=*")
+    return [int(f.getPath().getName().partition("=")[2]) for f in folders]
+
+
 def _latest_per_key(
     spark: SparkSession, out_dir: str, keys: Sequence[str], schema: StructType, until: int | None = None
 ) -> DataFrame:
@@ -75,9 +81,9 @@ def _latest_per_key(
 
     Reads the newest merged table that is no later, and only the batches after it.
     """
-    merged = [n for n in _finished(spark, f"{out_dir}/merged", "until") if until is None or n < until]
+    merged = [n for n in _merged_tables(spark, out_dir) if until is None or n < until]
     start = max(merged, default=-1)
-    batches = [n for n in _finished(spark, f"{out_dir}/log", "batch_id") if n > start and (until is None or n <= until)]
+    batches = [n for n in _logged_batches(spark, out_dir) if n > start and (until is None or n <= until)]
     rows = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(start))
     if merged:
         rows = spark.read.schema(schema).parquet(f"{out_dir}/merged/until={start}").withColumn("batch_id", F.lit(start))
@@ -100,7 +106,7 @@ def _keyed_table(df: DataFrame, out_dir: str, keys: Sequence[str], merge_every:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/log/batch_id={batch_id}")
-        if (batch_id + 1) % merge_every == 0 and batch_id not in _finished(spark, f"{out_dir}/merged", "until"):
+        if (batch_id + 1) % merge_every == 0 and batch_id not in _merged_tables(spark, out_dir):
             table = _latest_per_key(spark, out_dir, keys, df.schema, until=batch_id)
             table.write.mode("overwrite").parquet(f"{out_dir}/merged/until={batch_id}")
 

@@ -69,11 +69,12 @@ def test_merged_tables_change_nothing_and_spare_old_batches(spark, landing):
     assert read == {"until=1", "batch_id=2"}
 
 
-def test_an_unfinished_merged_table_is_not_read(spark, landing):
+def test_only_merged_tables_need_a_finished_mark(spark, landing):
     raw, folder = landing
     out = tempfile.mkdtemp(prefix="stream-")
     jobs.stream_current_ratings_upsert(spark, folder, out, max_files_per_trigger=1, merge_every=2)
-    os.remove(f"{out}/merged/until=1/_SUCCESS")
+    for marker in ("merged/until=1", "log/batch_id=0"):
+        os.remove(f"{out}/{marker}/_SUCCESS")
     again = jobs.stream_current_ratings_upsert(spark, folder, out, max_files_per_trigger=1, merge_every=2)
     assert not any("until=" in f for f in again.inputFiles())
     assert _same(again, clean_ratings(raw))
