@@ -5,7 +5,7 @@ from __future__ import annotations
 import threading
 import time
 
-from ratingworks.operators.factorization import AlsParams, default_blocks
+from ratingworks.operators.factorization import AlsParams, als_estimator, default_blocks
 from ratingworks.plans import experiments, fit_log, lines, tuning
 from ratingworks.session import new_run_folder
 
@@ -79,3 +79,12 @@ def test_finished_cells_are_written_before_new_ones_start(monkeypatch):
 def test_block_pairs_stay_below_a_million():
     for power in range(6, 13):
         assert default_blocks(10**power) ** 2 <= 10**6
+
+
+def test_item_blocks_do_not_follow_the_ratings(spark):
+    """Each item block gets its own copy of the vectors of its users, in every iteration."""
+    fits = [als_estimator(AlsParams(), default_blocks(n)) for n in (10**5, 3 * 10**6, 3 * 10**7)]
+    assert [f.getNumItemBlocks() for f in fits] == [2, 2, 2]
+    assert [f.getNumUserBlocks() for f in fits] == [2, 8, 8]
+    # Shuffle files of a large fit don't pile up over its iterations.
+    assert [f.getCheckpointInterval() for f in fits] == [10, 3, 3]
