@@ -3,14 +3,13 @@
 Both start from the pairs of movies that one user rated. A naive self-join on
 ``user_id`` puts all pairs of a heavy user in one task, and that grows with the
 square of the user's rating count. Instead each user's movies are cut by hash
-into chunks of about ``chunk_size`` movies. Each pair of chunks ``(p, q)`` with
-``p <= q`` becomes its own join key ``(user_id, p, q)``. A row of chunk ``p``
-joins as the left side of slots ``(p, q >= p)``, and a row of chunk ``q`` joins
-as the right side of slots ``(p <= q, q)``. So every unordered pair of movies
-meets in exactly one slot, and no slot holds more than about
-``2 * chunk_size`` rows. The per-pair sums then go through a partial hash
-aggregate keyed by the movie pair, which spreads the hot movie over as many
-tasks as it has partners.
+into chunks of about ``chunk_size`` movies, and each pair of chunks ``(p, q)``
+becomes its own join key ``(user_id, p, q)``: the movies of chunk ``p`` meet
+chunk ``q`` as one list, and each keeps its partners with a larger id. So every
+unordered pair of movies meets once, whatever one user's rating count.
+
+There are far more pairs than ratings, so they are not sent one by one. A rating
+goes to its movie's task with the list of its partners, and becomes pairs there.
 """
 
 from __future__ import annotations
@@ -33,30 +32,20 @@ def co_rated_pairs(clean: DataFrame, chunk_size: int = 256) -> DataFrame:
         .withColumn("_n", F.greatest(F.lit(1), F.ceil(F.col("_deg") / F.lit(chunk_size))).cast("int"))
         .withColumn("_p", F.pmod(F.xxhash64("movie_id"), F.col("_n")).cast("int"))
     )
-    left = chunked.select(
-        "user_id",
-        F.col("_p").alias("lo"),
-        F.explode(F.sequence(F.col("_p"), F.col("_n") - 1)).alias("hi"),
-        F.col("movie_id").alias("m_l"),
-        F.col("rating").alias("r_l"),
-    )
-    right = chunked.select(
-        "user_id",
-        F.explode(F.sequence(F.lit(0), F.col("_p"))).alias("lo"),
-        F.col("_p").alias("hi"),
-        F.col("movie_id").alias("m_r"),
-        F.col("rating").alias("r_r"),
-    )
-    joined = left.join(right, ["user_id", "lo", "hi"]).where(
-        (F.col("lo") != F.col("hi")) | (F.col("m_l") < F.col("m_r"))
+    every_chunk = F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
+    chunks = chunked.groupBy("user_id", "_n", F.col("_p").alias("q")).agg(F.collect_list(F.struct("movie_id", "rating")).alias("_chunk"))
+    larger = F.filter("_chunk", lambda partner: partner["movie_id"] > F.col("movie_a"))
+    lists = (
+        chunked.select("user_id", F.col("_p").alias("p"), every_chunk.alias("q"), F.col("movie_id").alias("movie_a"), F.col("rating").alias("rating_a"))
+        .join(chunks.select("user_id", every_chunk.alias("p"), "q", "_chunk"), ["user_id", "p", "q"])
+        .select("user_id", "movie_a", "rating_a", larger.alias("_larger"))
+        .where(F.size("_larger") > 0)
+        # Two plain lists take less than half the space of a list of pairs.
+        .select("user_id", "movie_a", "rating_a", F.col("_larger.movie_id").alias("_movies"), F.col("_larger.rating").alias("_ratings"))
+        .repartition("movie_a")
     )
-    swap = F.col("m_l") > F.col("m_r")
-    return joined.select(
-        "user_id",
-        F.least("m_l", "m_r").alias("movie_a"),
-        F.greatest("m_l", "m_r").alias("movie_b"),
-        F.when(swap, F.col("r_r")).otherwise(F.col("r_l")).alias("rating_a"),
-        F.when(swap, F.col("r_l")).otherwise(F.col("r_r")).alias("rating_b"),
+    return lists.select("user_id", "movie_a", "rating_a", F.inline(F.arrays_zip("_movies", "_ratings")).alias("movie_b", "rating_b")).select(
+        "user_id", "movie_a", "movie_b", "rating_a", "rating_b"
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ratingworks.operators import sketches
 from ratingworks.operators.cleaning import valid_ratings
-from ratingworks.operators.similarity import co_rated_pairs
+from ratingworks.operators.similarity import co_rated_pairs, item_cooccurrence
 from ratingworks.plans.common import cleaned, ratings
 
 
@@ -25,6 +25,17 @@ def test_chunked_pairs_equal_plain_self_join(spark, odd_dir):
     clean.unpersist()
 
 
+def test_pairs_are_counted_where_they_are_made(spark):
+    # Made-up ratings: every user has rated the same four movies.
+    clean = spark.range(120).selectExpr("cast(id div 4 as int) user_id", "cast(id % 4 as int) movie_id", "id % 4 + 1D rating")
+    found = item_cooccurrence(clean)
+    assert sorted((r.movie_a, r.movie_b, r.n_common, r.mean_a, r.mean_b) for r in found.collect()) == [
+        (a, b, 30, a + 1.0, b + 1.0) for a in range(4) for b in range(a + 1, 4)
+    ]
+    planned = item_cooccurrence(clean)._jdf.queryExecution().executedPlan().toString().split("Generate inline")
+    assert len(planned) > 1 and "Exchange" not in planned[0]
+
+
 def test_approx_distinct_raters_within_bounds(spark, small_dir):
     raw = ratings(spark, small_dir)
     est = sketches.approx_distinct_raters(raw)
