@@ -38,6 +38,10 @@ RATING_COLUMNS = [f.name for f in RATINGS_SCHEMA.fields]
 #: Batches of changed rows after which a keyed table is merged.
 MERGE_EVERY = 20
 
+#: State partitions of counts per hour. Each is read and written in every batch, however few
+#: hours it holds, and rows are counted up before they get there.
+HOURLY_STATE_PARTITIONS = 8
+
 
 def read_stream(
     spark: SparkSession, source_dir: str, schema=RATINGS_SCHEMA, max_files_per_trigger: int | None = None
@@ -235,14 +239,20 @@ def stream_windowed_counts_watermark(
         .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating"))
         .select(F.col("window.start").alias("hour_start"), "n_ratings", "sum_rating")
     )
-    query = (
+    writer = (
         counts.writeStream.outputMode("append")
         .format("parquet")
         .option("path", f"{out_dir}/table")
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
+    # A stream keeps the number that holds when it first starts.
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(min(int(partitions), HOURLY_STATE_PARTITIONS)))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     _await(query)
     return spark.read.schema("hour_start timestamp, n_ratings bigint, sum_rating double").parquet(
         f"{out_dir}/table"

@@ -101,6 +101,19 @@ def test_rows_behind_the_watermark_are_discarded(spark):
     assert got == {("2020-01-10 10:00:00", 2), ("2020-01-10 11:00:00", 1), ("2020-01-09 23:00:00", 1)}
 
 
+def test_hourly_counts_keep_few_state_partitions(spark, tiny_dir):
+    out = tempfile.mkdtemp(prefix="stream-")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        jobs.stream_windowed_counts_watermark(spark, f"{tiny_dir}/ratings.parquet", out)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "20"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [name for name in os.listdir(f"{out}/checkpoint/state/0") if name.isdigit()]
+    assert len(partitions) == jobs.HOURLY_STATE_PARTITIONS
+
+
 def test_running_stats_equal_batch_stats_after_restart(spark, odd_dir):
     raw = read_table(spark, odd_dir, "ratings")
     folder = tempfile.mkdtemp(prefix="landing-") + "/ratings"
