@@ -174,7 +174,8 @@ def mix_schedule(
         .select("row_id", "doc_id", "size", "source_no", "block_size", "longer", order.alias("order"))
         .withColumn("bucket", F.pmod("order", F.lit(n_rows // BUCKET_ROWS + 1)))
     )
-    laid = _running(shuffled, "source_no", "bucket", ["order", "row_id"], F.col("size"))
+    # Both sides of the schedule are stored, so that no single query plan holds all of its steps.
+    laid = stored(_running(shuffled, "source_no", "bucket", ["order", "row_id"], F.col("size")), "mix-order")
     first, last = _block_of(F.col("before")), _block_of(F.col("before") + F.col("size") - 1)
     start = F.greatest(F.col("before"), _block_start(F.col("block")))
     end = F.least(F.col("before") + F.col("size"), _block_start(F.col("block") + 1))
@@ -220,7 +221,8 @@ def mix_schedule(
         .select("slot", "source_no", "block", "copy", "stop")
     )
     schedule = (
-        ranked.join(pieces, ["source_no", "block"])
+        stored(ranked, "mix-slots")
+        .join(pieces, ["source_no", "block"])
         .where("from_word < stop")
         .withColumn("words", F.least(F.col("piece_words"), F.col("stop") - F.col("from_word")))
         .select("slot", "copy", "row_id", "doc_id", "first_word", "words")
@@ -246,8 +248,11 @@ def mix_sources(
     sizes = document_sizes(docs, id_col, text_col, source_col)
     schedule, sources = mix_schedule(sizes, weights, seed)
     piece = F.struct("slot", "copy", "first_word", "words")
-    taken = schedule.groupBy("row_id").agg(
-        F.sum("words").alias("taken"), F.sort_array(F.collect_list(piece)).alias("pieces")
+    taken = stored(
+        schedule.groupBy("row_id").agg(
+            F.sum("words").alias("taken"), F.sort_array(F.collect_list(piece)).alias("pieces")
+        ),
+        "mix-pieces",
     )
     by_source = sources.select(F.col("source").alias("__source"), "source_size", "target")
     return (
