@@ -76,6 +76,31 @@ def test_finished_cells_are_written_before_new_ones_start(monkeypatch):
             assert not unwritten
 
 
+def test_few_large_fits_run_at_once(spark, monkeypatch):
+    """Each fit in flight keeps its shuffle files on disk."""
+    lock, running, most = threading.Lock(), 0, 0
+
+    def fit(train, validation, n_validation, params, n_train):
+        nonlocal running, most
+        with lock:
+            running += 1
+            most = max(most, running)
+        time.sleep(0.3)
+        with lock:
+            running -= 1
+        return {"rank": params.rank}
+
+    monkeypatch.setattr(tuning, "fit_and_validate", fit)
+    rows = spark.createDataFrame([(1, 1, 3.0)], "user_id int, movie_id int, rating double")
+    for largest_small_fit, at_once in ((1, 8), (0, 3)):
+        monkeypatch.setattr(tuning, "SMALL_FIT_ROWS", largest_small_fit)
+        most = 0
+        with tuning.SweepRunner(rows, rows, parallelism=8) as runner:
+            found = runner.run([AlsParams(rank=r) for r in range(1, 10)])
+        assert [row["rank"] for row in found] == list(range(1, 10))
+        assert most == at_once
+
+
 def test_block_pairs_stay_below_a_million():
     for power in range(6, 13):
         assert default_blocks(10**power) ** 2 <= 10**6
