@@ -99,6 +99,36 @@ def item_item_cosine_top_k(
     )
 
 
+def _neighbour_votes(ratings: DataFrame, neighbours: DataFrame, marked: DataFrame) -> DataFrame:
+    """What a user's ratings say about the neighbours of the rated movies, summed per user and movie.
+
+    ``user_id, movie_id, score, weight, n_support, marked``: the sum of ``sim * rating``, the sum
+    of ``sim``, the ratings that speak for the movie, and whether ``marked`` holds the pair.
+
+    A rating goes to its user's task with the list of its neighbours, and becomes one row per
+    neighbour there. The join leaves ratings of one movie side by side, so equal lists follow
+    each other and compress well.
+    """
+    lists = neighbours.groupBy(F.col("movie_id").alias("_j")).agg(F.collect_list(F.struct("neighbour_id", "sim")).alias("_list"))
+    lists = lists.select("_j", F.col("_list.neighbour_id").alias("_movies"), F.col("_list.sim").alias("_sims"))
+    spoken = ratings.select("user_id", F.col("movie_id").alias("_j"), "rating").join(lists.hint("merge"), "_j")
+    marks = marked.select("user_id", "movie_id").dropna().select(
+        "user_id",
+        F.lit(None).cast("double").alias("rating"),
+        F.array("movie_id").alias("_movies"),
+        F.array(F.lit(None).cast("double")).alias("_sims"),
+        F.lit(True).alias("_marked"),
+    )
+    of_user = spoken.drop("_j").withColumn("_marked", F.lit(False)).unionByName(marks).repartition("user_id")
+    votes = of_user.select("user_id", "rating", "_marked", F.inline(F.arrays_zip("_movies", "_sims")).alias("movie_id", "sim"))
+    return votes.groupBy("user_id", "movie_id").agg(
+        F.sum(F.col("sim") * F.col("rating")).alias("score"),
+        F.sum("sim").alias("weight"),
+        F.count_if(~F.col("_marked")).alias("n_support"),
+        F.max("_marked").alias("marked"),
+    )
+
+
 def item_neighbour_recommendations(clean: DataFrame, neighbours: DataFrame, k: int = 10) -> DataFrame:
     """Top-k unrated movies per user from the neighbour lists of the movies they rated.
 
@@ -107,18 +137,10 @@ def item_neighbour_recommendations(clean: DataFrame, neighbours: DataFrame, k: i
     the ratings). A candidate's score is the sum over the user's rated movies
     of ``sim(j, c) * r``, which rewards candidates that several liked movies
     point to. Movies the user rated are removed; ties go to the smaller movie
-    id. The per-user top-k is a window with a row limit, which Spark cuts to
-    ``k`` rows per user before the shuffle.
+    id. All of a user's rows are in one task by then, so the lists need no
+    further shuffle.
     """
-    props = clean.select("user_id", F.col("movie_id").alias("_j"), "rating").join(
-        neighbours.select(F.col("movie_id").alias("_j"), F.col("neighbour_id").alias("movie_id"), "sim"),
-        "_j",
-    )
-    scored = props.groupBy("user_id", "movie_id").agg(
-        F.sum(F.col("sim") * F.col("rating")).alias("score"),
-        F.count(F.lit(1)).alias("n_support"),
-    )
-    unrated = scored.join(clean.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+    unrated = _neighbour_votes(clean, neighbours, clean).where(~F.col("marked"))
     order = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
     return (
         unrated.withColumn("position", F.row_number().over(order))

@@ -96,3 +96,16 @@ def test_item_neighbour_recommendations_equal_brute_force(spark, odd_dir):
     assert sorted((r.user_id, r.position, r.movie_id, round(r.score, 6)) for r in got) == sorted(want)
     clean.unpersist()
     neigh.unpersist()
+
+
+def test_neighbour_lists_become_rows_in_their_users_task(spark):
+    from ratingworks.operators.similarity import item_neighbour_recommendations
+
+    # Made-up ratings and neighbours.
+    clean = spark.createDataFrame([(1, 1, 4.0), (1, 2, 2.0), (2, 1, 5.0)], "user_id int, movie_id int, rating double")
+    near = spark.createDataFrame([(1, 2, 0.5), (1, 3, 0.5), (2, 3, 1.0), (2, 1, 0.5)], "movie_id int, neighbour_id int, sim double")
+    lists = item_neighbour_recommendations(clean, near)
+    assert sorted(map(tuple, lists.collect())) == [(1, 1, 3, 4.0, 2), (2, 1, 2, 2.5, 1), (2, 2, 3, 2.5, 1)]
+    for result in (lists,):
+        planned = result._jdf.queryExecution().executedPlan().toString().split("Generate inline")
+        assert len(planned) > 1 and "Exchange" not in planned[0]
