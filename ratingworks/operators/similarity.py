@@ -156,10 +156,8 @@ def neighbour_predictions(train: DataFrame, neighbours: DataFrame, pairs: DataFr
     it as a neighbour, weighted by similarity. Every training rating speaks for at most as many
     movies as its list is long, so no pair of a user's movies is made.
     """
-    lists = neighbours.select(F.col("movie_id").alias("_j"), F.col("neighbour_id").alias("movie_id"), "sim")
-    spoken = train.select("user_id", F.col("movie_id").alias("_j"), "rating").join(lists, "_j")
-    found = spoken.join(pairs, ["user_id", "movie_id"], "left_semi").groupBy("user_id", "movie_id")
-    return found.agg((F.sum(F.col("sim") * F.col("rating")) / F.sum("sim")).alias("prediction"))
+    found = _neighbour_votes(train, neighbours, pairs).where(F.col("marked") & (F.col("n_support") > 0))
+    return found.select("user_id", "movie_id", (F.col("score") / F.col("weight")).alias("prediction"))
 
 
 # ---------------------------------------------------------------------------

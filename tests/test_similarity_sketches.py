@@ -99,13 +99,16 @@ def test_item_neighbour_recommendations_equal_brute_force(spark, odd_dir):
 
 
 def test_neighbour_lists_become_rows_in_their_users_task(spark):
-    from ratingworks.operators.similarity import item_neighbour_recommendations
+    from ratingworks.operators.similarity import item_neighbour_recommendations, neighbour_predictions
 
     # Made-up ratings and neighbours.
     clean = spark.createDataFrame([(1, 1, 4.0), (1, 2, 2.0), (2, 1, 5.0)], "user_id int, movie_id int, rating double")
     near = spark.createDataFrame([(1, 2, 0.5), (1, 3, 0.5), (2, 3, 1.0), (2, 1, 0.5)], "movie_id int, neighbour_id int, sim double")
     lists = item_neighbour_recommendations(clean, near)
     assert sorted(map(tuple, lists.collect())) == [(1, 1, 3, 4.0, 2), (2, 1, 2, 2.5, 1), (2, 2, 3, 2.5, 1)]
-    for result in (lists,):
+    asked = spark.createDataFrame([(1, 3), (1, 3), (2, 3), (2, 4), (3, 3)], "user_id int, movie_id int")
+    predicted = neighbour_predictions(clean, near, asked)
+    assert sorted((r.user_id, r.movie_id, round(r.prediction, 9)) for r in predicted.collect()) == [(1, 3, round(4 / 1.5, 9)), (2, 3, 5.0)]
+    for result in (lists, predicted):
         planned = result._jdf.queryExecution().executedPlan().toString().split("Generate inline")
         assert len(planned) > 1 and "Exchange" not in planned[0]
